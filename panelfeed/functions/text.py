@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # Decimal number text: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -102,4 +102,17 @@ def fold_ascii(df: DataFrame, cols=None) -> DataFrame:
     return df.withColumns({n: fold_ascii_col(F.col(f"`{n}`")) for n in names})
 
 
+
+def _nfc_array_batch(s: pd.Series) -> pd.Series:
+    def one(arr):
+        if arr is None:
+            return None
+        return [x if x is None or x.isascii() else unicodedata.normalize("NFC", x) for x in arr]
+    return s.map(one)
+
+
+# NFC of every element of an array of strings, one Arrow batch of arrays at a time.
+nfc_array = F.pandas_udf(_nfc_array_batch, ArrayType(StringType()))
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
