@@ -33,9 +33,16 @@ def parse_utc(text, fmt: str) -> Column:
     return F.try_to_timestamp(F.concat(_col(text), F.lit(" +0000")), F.lit(fmt + " Z"))
 
 
+# Exact shapes of the two accepted feed time formats.
+MINUTE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
+SECOND_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
 def parse_feed_time(text) -> Column:
-    """Feed record time: ``yyyy-MM-ddTHH:mm`` or ``yyyy-MM-dd HH:mm:ss``, in UTC."""
-    return F.coalesce(parse_utc(text, MINUTE_FORMAT), parse_utc(text, SECOND_FORMAT))
+    """Feed record time: exactly ``yyyy-MM-ddTHH:mm`` or ``yyyy-MM-dd HH:mm:ss``, in UTC; else NULL."""
+    t = _col(text)
+    return (F.when(t.rlike(MINUTE_SHAPE), parse_utc(t, MINUTE_FORMAT))
+            .when(t.rlike(SECOND_SHAPE), parse_utc(t, SECOND_FORMAT)))
 
 
 def whole_seconds_between(start, end) -> Column:
