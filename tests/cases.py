@@ -9,6 +9,8 @@ from panelfeed.plans import (
     grid_sql,
     indicators,
     indicators_sql,
+    landing,
+    landing_sql,
     panel,
     panel_sql,
 )
@@ -66,4 +68,7 @@ ORACLE_CASES = {
     "conform_records": (feed.conform_records_job, feed_sql.CONFORM_RECORDS_SQL),
     "reject_summary": (feed.reject_summary, feed_sql.REJECT_SUMMARY_SQL),
     "message_lateness": (feed.message_lateness, feed_sql.MESSAGE_LATENESS_SQL),
+    "land_files": (landing.land_files_job, landing_sql.LAND_FILES_SQL),
+    "file_inventory": (landing.file_inventory, landing_sql.FILE_INVENTORY_SQL),
+    "file_duplicates": (landing.file_duplicates, landing_sql.FILE_DUPLICATES_SQL),
 }
