@@ -82,3 +82,10 @@ STREAM_RENEWABLE_SHARE_SQL = "WITH " + _RECORDS + """, a AS (
 SELECT zone, Time, renewable, total, CASE WHEN total <> 0 THEN renewable / total END AS share FROM a"""
 
 STREAM_MESSAGE_DEDUPE_SQL = "SELECT DISTINCT message_id, publish_time, zone, payload FROM feed_messages"
+
+FAN_OUT_SQL = "WITH " + _RECORDS + """ SELECT 'table' AS sink, count(*) AS n_rows, count(DISTINCT message_id) AS n_messages
+FROM accepted UNION ALL SELECT 'archive', count(*), count(DISTINCT message_id) FROM accepted"""
+
+APPEND_CSV_SQL = "WITH " + _RECORDS + """ SELECT message_id, CAST(pos AS VARCHAR) AS pos, coalesce(Energy, '') AS Energy,
+  coalesce(CAST(Value AS VARCHAR), '') AS Value, coalesce(Renovable, '') AS Renovable,
+  coalesce(strftime(Time, '%Y-%m-%dT%H:%M:%S'), '') AS Time FROM accepted"""

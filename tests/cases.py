@@ -5,6 +5,7 @@ from panelfeed.plans import (
     api_sql,
     feed,
     feed_sql,
+    feed_stream,
     grid,
     grid_sql,
     indicators,
@@ -71,4 +72,8 @@ ORACLE_CASES = {
     "land_files": (landing.land_files_job, landing_sql.LAND_FILES_SQL),
     "file_inventory": (landing.file_inventory, landing_sql.FILE_INVENTORY_SQL),
     "file_duplicates": (landing.file_duplicates, landing_sql.FILE_DUPLICATES_SQL),
+    "ingest_feed": (feed_stream.ingest_feed, feed_sql.INGEST_FEED_SQL),
+    "fan_out": (feed_stream.fan_out, feed_sql.FAN_OUT_SQL),
+    "append_table": (feed_stream.append_table_job, feed_sql.INGEST_FEED_SQL),
+    "append_csv": (feed_stream.append_csv_job, feed_sql.APPEND_CSV_SQL),
 }
