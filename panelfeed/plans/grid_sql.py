@@ -59,3 +59,23 @@ FROM grid_readings GROUP BY 1, 2"""
 
 SERIES_NAME_VARIANTS_SQL = """SELECT series, """ + _KEY.format(c="series") + """ AS series_key, count(*) AS rows
 FROM grid_readings GROUP BY series"""
+
+_STREAM_KEPT = """o AS (
+  SELECT *, max(poll_time) OVER (PARTITION BY meter_id ORDER BY received_at, poll_time, reading DESC NULLS LAST
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM grid_readings
+),
+k AS (SELECT * FROM o WHERE prev_max IS NULL OR poll_time > prev_max),
+sd AS (
+  SELECT meter_id, zone, poll_time, reading,
+    CASE WHEN x < 0 THEN 0.0 ELSE x END AS delta FROM (
+      SELECT *, reading - coalesce(lag(reading) OVER (PARTITION BY meter_id ORDER BY poll_time), 0.0) AS x FROM k)
+)"""
+
+STREAM_DELTA_SQL = "WITH " + _STREAM_KEPT + " SELECT meter_id, poll_time, reading, delta FROM sd"
+
+STREAM_ZONE_GENERATION_SQL = "WITH " + _STREAM_KEPT + """ SELECT zone, poll_time, sum(delta) AS energy,
+  count(*) AS meters FROM sd GROUP BY 1, 2"""
+
+STREAM_READING_VALIDATION_SQL = """SELECT *, CASE WHEN reading IS NULL THEN 'null_reading'
+  WHEN reading < 0 THEN 'negative_reading' END AS reason FROM grid_readings"""

@@ -8,6 +8,7 @@ from panelfeed.plans import (
     feed_stream,
     grid,
     grid_sql,
+    grid_stream,
     indicators,
     indicators_sql,
     landing,
@@ -76,4 +77,9 @@ ORACLE_CASES = {
     "fan_out": (feed_stream.fan_out, feed_sql.FAN_OUT_SQL),
     "append_table": (feed_stream.append_table_job, feed_sql.INGEST_FEED_SQL),
     "append_csv": (feed_stream.append_csv_job, feed_sql.APPEND_CSV_SQL),
+    "stream_message_dedupe": (feed_stream.stream_message_dedupe, feed_sql.STREAM_MESSAGE_DEDUPE_SQL),
+    "stream_renewable_share": (feed_stream.stream_renewable_share, feed_sql.STREAM_RENEWABLE_SHARE_SQL),
+    "stream_delta": (grid_stream.stream_delta, grid_sql.STREAM_DELTA_SQL),
+    "stream_zone_generation": (grid_stream.stream_zone_generation, grid_sql.STREAM_ZONE_GENERATION_SQL),
+    "stream_reading_validation": (grid_stream.stream_reading_validation, grid_sql.STREAM_READING_VALIDATION_SQL),
 }
