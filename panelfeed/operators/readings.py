@@ -10,20 +10,29 @@ from panelfeed.functions.text import loose_key
 READING_COLUMNS = ["meter_id", "zone", "series", "category", "poll_time", "reading", "last_update", "received_at"]
 
 
+def version_order() -> list[Column]:
+    """Preference among versions of one (meter_id, poll_time): latest arrival, then larger reading.
+
+    The remaining columns only make the choice deterministic between exact ties.
+    """
+    return [F.col("received_at").desc(), F.col("reading").desc_nulls_last(), F.col("zone").desc_nulls_last(),
+            F.col("series").desc_nulls_last(), F.col("category").desc_nulls_last(),
+            F.col("last_update").desc_nulls_last()]
+
+
 def latest_versions(readings: DataFrame, cluster_by_meter: bool = False) -> DataFrame:
     """One row per (meter_id, poll_time): the latest ``received_at``, then the larger reading (NULL last).
 
-    A hash aggregate over the whole row as a struct, so no sort is needed.
-    With ``cluster_by_meter`` the rows are first hash-partitioned by meter,
-    which the aggregate accepts as is and which a following per-meter window
-    reuses: one shuffle for both.
+    A ``row_number`` window over (meter_id, poll_time). With ``cluster_by_meter``
+    the rows are hash-partitioned by meter only, so a following per-meter
+    window in ``poll_time`` order reuses both the partitioning and the sort:
+    one shuffle and one sort for version choice and deltas together.
     """
-    src = readings.repartition("meter_id") if cluster_by_meter else readings
-    others = [c for c in READING_COLUMNS if c not in ("meter_id", "poll_time", "received_at", "reading")]
-    best = src.groupBy("meter_id", "poll_time").agg(
-        F.max(F.struct("received_at", "reading", *others)).alias("v"))
-    return best.select(*[F.col(c) if c in ("meter_id", "poll_time") else F.col(f"v.{c}").alias(c)
-                         for c in READING_COLUMNS])
+    src = readings.select(*READING_COLUMNS)
+    if cluster_by_meter:
+        src = src.repartition("meter_id")
+    w = Window.partitionBy("meter_id", "poll_time").orderBy(*version_order())
+    return src.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def floor_at(value: Column, floor: float = 0.0) -> Column:
@@ -43,8 +52,8 @@ def period_delta(kept: DataFrame, keys=("meter_id",), time: str = "poll_time", v
     through; a NULL reading gives a NULL delta. Adds a ``delta`` column.
     """
     w = Window.partitionBy(*keys).orderBy(time)
-    prev = F.lag(value).over(w)
-    return kept.withColumn("delta", floor_at(subtract_baseline(F.col(value), prev)))
+    with_prev = kept.withColumn("_prev", F.lag(value).over(w))
+    return with_prev.withColumn("delta", floor_at(subtract_baseline(F.col(value), F.col("_prev")))).drop("_prev")
 
 
 def meter_deltas(readings: DataFrame) -> DataFrame:
