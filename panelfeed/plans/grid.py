@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from panelfeed.functions.text import loose_key
 from panelfeed.functions.timecols import utc_date, utc_wall, whole_seconds_between
-from panelfeed.operators.readings import latest_versions, meter_deltas, series_keys
-from panelfeed.session import work_dir
+from panelfeed.operators.readings import READING_COLUMNS, latest_versions, meter_deltas, series_keys
+from panelfeed.session import checkpoint_root, work_dir
 from panelfeed.sinks import overwrite_table
 from panelfeed.sources.tables import read_table
 
@@ -177,3 +177,47 @@ def generation_forecast(spark: SparkSession, base_dir: str, days: int = 7) -> Da
     return out.select(*keys, "forecast_time",
                       F.coalesce(F.col("seasonal"), F.col("last_energy")).alias("forecast"),
                       F.coalesce(F.col("n_obs"), F.lit(0)).cast("bigint").alias("n_obs"))
+
+
+def merge_arrivals(spark: SparkSession, arrivals: DataFrame, table_path: str, dates=None) -> None:
+    """Upsert one batch of arrivals into the current-readings table at ``table_path``.
+
+    The table is partitioned by UTC poll date. Only the dates the batch
+    touches are read, merged with it (latest version per meter and poll
+    wins) and replaced; lineage is cut with ``checkpoint`` before the table's
+    own partitions are overwritten. Rerunning a batch changes nothing.
+    ``dates`` (the batch's poll dates) is looked up when not given.
+    """
+    batch = arrivals.select(*READING_COLUMNS).withColumn("poll_date", utc_date("poll_time"))
+    if dates is None:
+        dates = [r[0] for r in batch.select("poll_date").distinct().collect()]
+    if not dates:
+        return
+    parts = [batch]
+    if _table_exists(spark, table_path):
+        parts.append(spark.read.parquet(table_path).where(F.col("poll_date").isin(dates))
+                     .select(*READING_COLUMNS, "poll_date"))
+    union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    merged = latest_versions(union.select(*READING_COLUMNS)).withColumn("poll_date", utc_date("poll_time"))
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("poll_date")
+     .parquet(table_path))
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def merge_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge each UTC day of arrivals, oldest first, into the current readings table; return it."""
+    root = out_dir or work_dir(spark, "merge_readings")
+    checkpoint_root(spark)
+    table = f"{root}/current"
+    readings = _readings(spark, base_dir).withColumn("arrival_day", utc_date("received_at"))
+    schedule = readings.groupBy("arrival_day").agg(
+        F.array_sort(F.collect_set(utc_date("poll_time"))).alias("dates")).orderBy("arrival_day").collect()
+    for day, dates in schedule:
+        merge_arrivals(spark, readings.where(F.col("arrival_day") == F.lit(day)), table, list(dates))
+    return spark.read.parquet(table).select(*READING_COLUMNS)
