@@ -87,9 +87,12 @@ LATIN_EXPANSIONS = {"ß": "ss", "ẞ": "SS", "æ": "ae", "Æ": "AE", "œ": "oe",
 def fold_ascii_col(c, normalise: bool = True) -> Column:
     """Fold Latin letters to ASCII after NFC: diacritics dropped, ß to ss, æ to ae, œ to oe.
 
-    Characters of other scripts, digits and punctuation are kept as they are.
+    Combining marks left after a Latin letter (no precomposed form exists) are
+    that letter's diacritics and are dropped too, so folding twice equals
+    folding once. Characters of other scripts, digits and punctuation are kept.
     """
     out = nfc(_col(c)) if normalise else _col(c)
+    out = F.regexp_replace(out, r"(?<=\p{IsLatin})\p{M}+", "")
     out = F.translate(out, _FOLD_FROM, _FOLD_TO)
     for k, v in LATIN_EXPANSIONS.items():
         out = F.replace(out, F.lit(k), F.lit(v))
