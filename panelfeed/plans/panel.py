@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panelfeed.functions.text import strip_quotes
 from panelfeed.operators.cleaning import any_not_null, cast_columns
 from panelfeed.operators.joins import attach_optional, enrich_dimension, merge_measures
-from panelfeed.operators.reshape import PANEL_YEARS, stack_periods, unpivot_periods, year_columns
+from panelfeed.operators.reshape import PANEL_YEARS, unpivot_periods, year_columns
 from panelfeed.session import work_dir
 from panelfeed.sinks import overwrite_table, write_csv, write_single_csv
 from panelfeed.sources.tables import read_table
@@ -69,11 +69,13 @@ def dimension_keys(area_meta: DataFrame) -> DataFrame:
 
 
 def measure_wide(indicator_wide: DataFrame, code: str, name: str, years=None) -> DataFrame:
-    """Rows of one indicator code, keyed by (Code, Country), year cells renamed per measure."""
-    cols = year_columns(years)
+    """Rows of one indicator code, keyed by (Code, Country), the year cells packed in one array column.
+
+    Packing keeps the joined plan narrow (four arrays instead of 240 columns).
+    """
     return indicator_wide.where(F.col("indicator_code") == code).select(
         F.col("country_code").alias("Code"), F.col("country_name").alias("Country"),
-        *[F.col(c).alias(f"{name}_{c}") for c in cols])
+        F.array(*[F.col(c) for c in year_columns(years)]).alias(name))
 
 
 def merged_wide(indicator_wide: DataFrame, years=None, dim: DataFrame | None = None) -> DataFrame:
@@ -87,8 +89,9 @@ def merged_wide(indicator_wide: DataFrame, years=None, dim: DataFrame | None = N
 
 def expand_years(wide: DataFrame, ids: list[str], years=None) -> DataFrame:
     """One row per wide row and year, each measure's cell of that year."""
-    return stack_periods(wide, ids, year_columns(years),
-                         {name: f"{name}_" for name in MEASURE_NAMES}, period_col="Year")
+    labels = F.array(*[F.lit(str(y)) for y in (PANEL_YEARS if years is None else years)])
+    zipped = F.arrays_zip(F.col("Year"), *[F.col(m) for m in MEASURE_NAMES])
+    return wide.withColumn("Year", labels).select(*[F.col(f"`{i}`") for i in ids], F.inline(zipped))
 
 
 def merged_measures(indicator_wide: DataFrame, years=None) -> DataFrame:
