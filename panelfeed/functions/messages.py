@@ -37,3 +37,13 @@ def record_texts(text) -> Column:
 def record_fields(element_text) -> Column:
     """Energy, Value, Renovable and Time of one element as text; all NULL for a non-object."""
     return F.from_json(_col(element_text), RECORD_SCHEMA)
+
+
+def parse_json_column(df, col: str, schema: str, alias: str | None = None):
+    """Parse a JSON text column with a declared schema (unparsable text gives NULL fields)."""
+    return df.withColumn(alias or col, F.from_json(F.col(col), schema))
+
+
+def encode_json_column(df, col: str, alias: str = "value"):
+    """Serialise a column as UTF-8 JSON bytes, NULL fields written out."""
+    return df.withColumn(alias, F.encode(F.to_json(F.col(col), {"ignoreNullFields": "false"}), "UTF-8"))
