@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelfeed.functions.text import loose_key
 from panelfeed.functions.timecols import utc_date, utc_wall, whole_seconds_between
 from panelfeed.operators.readings import READING_COLUMNS, latest_versions, meter_deltas, series_keys
-from panelfeed.session import checkpoint_root, work_dir
+from panelfeed.session import checkpoint_root, path_exists, work_dir
 from panelfeed.sinks import overwrite_table
 from panelfeed.sources.tables import read_table
 
@@ -194,7 +194,7 @@ def merge_arrivals(spark: SparkSession, arrivals: DataFrame, table_path: str, da
     if not dates:
         return
     parts = [batch]
-    if _table_exists(spark, table_path):
+    if path_exists(spark, table_path):
         parts.append(spark.read.parquet(table_path).where(F.col("poll_date").isin(dates))
                      .select(*READING_COLUMNS, "poll_date"))
     union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -204,11 +204,6 @@ def merge_arrivals(spark: SparkSession, arrivals: DataFrame, table_path: str, da
      .parquet(table_path))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
 
 def merge_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each UTC day of arrivals, oldest first, into the current readings table; return it."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfeed.session import work_dir
+from panelfeed.session import path_exists, work_dir
 from panelfeed.streaming.readings import overwrite_result, stream_deltas, validate_batch
 from panelfeed.streaming.sources import read_table_stream
 
@@ -53,18 +53,13 @@ def stream_reading_validation(spark: SparkSession, base_dir: str, out_dir: str |
      .foreachBatch(lambda df, bid: validate_batch(df, bid, clean, quarantine))
      .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
     cols = ["meter_id", "zone", "series", "category", "poll_time", "reading", "last_update", "received_at", "reason"]
-    parts = [spark.read.parquet(p).select(*cols) for p in (clean, quarantine) if _exists(spark, p)]
+    parts = [spark.read.parquet(p).select(*cols) for p in (clean, quarantine) if path_exists(spark, p)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
 
 def stream_hourly_watermark(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             delay: str = "6 hours") -> DataFrame:

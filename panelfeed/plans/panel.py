@@ -15,7 +15,7 @@ the long tables on (code, year, name), with 60 times fewer rows in the joins.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelfeed.functions.text import strip_quotes
@@ -78,10 +78,16 @@ def measure_wide(indicator_wide: DataFrame, code: str, name: str, years=None) ->
         F.array(*[F.col(c) for c in year_columns(years)]).alias(name))
 
 
-def merged_wide(indicator_wide: DataFrame, years=None, dim: DataFrame | None = None) -> DataFrame:
-    """The four measures inner-joined on (Code, Country); with ``dim``, also on Code to the dimension."""
+def merged_wide(indicator_wide: DataFrame, years=None, dim: DataFrame | None = None,
+                source_count: Observation | None = None) -> DataFrame:
+    """The four measures inner-joined on (Code, Country); with ``dim``, also on Code to the dimension.
+
+    ``source_count`` observes the number of rows of the first measure's code.
+    """
     frames = [measure_wide(indicator_wide, code, name, years) for code, name in PANEL_MEASURES.items()]
     first = frames[0]
+    if source_count is not None:
+        first = first.observe(source_count, F.count(F.lit(1)).alias("n"))
     if dim is not None:
         first = enrich_dimension(first, dim, ["Code"])
     return merge_measures([first] + frames[1:], ["Code", "Country"])
@@ -106,13 +112,13 @@ def doctors_keyed(doctor_counts: DataFrame) -> DataFrame:
 
 
 def panel_text(indicator_wide: DataFrame, area_meta: DataFrame, doctor_counts: DataFrame,
-               years=None, keep_empty: bool = False) -> DataFrame:
+               years=None, keep_empty: bool = False, source_count: Observation | None = None) -> DataFrame:
     """Joined panel before the cast: text measures, raw doctor columns, in publish order.
 
     Rows whose four measures are all NULL are dropped unless ``keep_empty``.
     The filter reads only measure columns, so it runs before the doctor join.
     """
-    wide = merged_wide(indicator_wide, years, dimension_keys(area_meta))
+    wide = merged_wide(indicator_wide, years, dimension_keys(area_meta), source_count)
     long = expand_years(wide, ["Code", "Country", "Region", "IncomeGroup"], years)
     if not keep_empty:
         long = long.where(any_not_null(MEASURE_NAMES))
@@ -137,12 +143,20 @@ def indicator_panel(spark: SparkSession, base_dir: str, out_dir: str | None = No
                     table: str | None = None, years=None) -> DataFrame:
     """Build the panel, publish the text CSV and the typed table, return the typed table.
 
-    The filtered text panel is persisted once and feeds both sinks; stage row
-    counts are gathered with ``observe`` during the CSV write instead of extra
-    passes. The returned DataFrame reads the published table.
+    Stage row counts (source, unpivoted, joined, panel) are gathered with
+    ``Observation`` during the CSV write, without extra passes, and
+    published beside the panel as ``row_counts``. The filtered text panel is
+    persisted once and feeds both sinks; the returned DataFrame reads the
+    published table.
     """
     out = out_dir or work_dir(spark, "indicator_panel")
-    text = indicator_panel_text_observed(spark, base_dir, years)
+    t = _reader(spark, base_dir)
+    n_years = len(PANEL_YEARS if years is None else years)
+    seen_source, seen_joined, seen_panel = Observation("source"), Observation("joined"), Observation("panel")
+    joined = panel_text(t("indicator_wide"), t("area_meta"), t("doctor_counts"), years, keep_empty=True,
+                        source_count=seen_source)
+    joined = joined.observe(seen_joined, F.count(F.lit(1)).alias("n"))
+    text = joined.where(any_not_null(MEASURE_NAMES)).observe(seen_panel, F.count(F.lit(1)).alias("n"))
     text = text.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         csv_view = text.withColumnsRenamed({raw: header for raw, _, header in DOCTOR_COLUMNS})
@@ -150,16 +164,14 @@ def indicator_panel(spark: SparkSession, base_dir: str, out_dir: str | None = No
         overwrite_table(type_panel(text), f"{out}/table", table)
     finally:
         text.unpersist()
+    source = seen_source.get["n"]
+    counts = [("source", source), ("unpivoted", source * n_years), ("joined", seen_joined.get["n"]),
+              ("panel", seen_panel.get["n"])]
+    spark.createDataFrame(counts, "stage string, n_rows bigint").coalesce(1).write.mode("overwrite").parquet(
+        f"{out}/row_counts")
     return spark.read.parquet(f"{out}/table")
 
 
-def indicator_panel_text_observed(spark: SparkSession, base_dir: str, years=None) -> DataFrame:
-    """Filtered text panel with a ``panel`` row-count observation attached."""
-    t = _reader(spark, base_dir)
-    text = panel_text(t("indicator_wide"), t("area_meta"), t("doctor_counts"), years)
-    return text.observe("panel_stages", F.count(F.lit(1)).alias("panel"))
-
-
 def row_counts(spark: SparkSession, base_dir: str, years=None) -> DataFrame:
     """Row counts at each stage of the panel job: source, unpivoted, joined, panel.
 

@@ -17,15 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfeed.operators.documents import encode_messages, poll_documents, poll_records, usable_documents
+from panelfeed.session import path_exists
 
 DOC_COLUMNS = ["response_id", "zone", "poll_end", "window", "fetched_at", "status", "body"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
@@ -44,7 +40,7 @@ class FeedPublisher:
 
     def _previous(self, spark: SparkSession, batch_id: int):
         """(cutoff, max fetched_at) recorded by earlier batches, or (None, None)."""
-        if not _exists(spark, self.progress):
+        if not path_exists(spark, self.progress):
             return None, None
         row = (spark.read.parquet(self.progress).where(F.col("batch_id") != batch_id)
                .agg(F.max("cutoff"), F.max("max_fetched")).first())
@@ -80,9 +76,9 @@ class FeedPublisher:
 
     def flush(self, spark: SparkSession) -> None:
         """Publish every poll still open, as the last step of a bounded run."""
-        if not _exists(spark, self.docs):
+        if not path_exists(spark, self.docs):
             return
-        last = spark.read.parquet(self.progress).agg(F.max("batch_id")).first()[0] if _exists(
+        last = spark.read.parquet(self.progress).agg(F.max("batch_id")).first()[0] if path_exists(
             spark, self.progress) else -1
         flush_id = -(int(last) + 2)
         lower, seen = self._previous(spark, flush_id)
