@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelfeed.functions.text import loose_key
+from panelfeed.functions.timecols import utc_date
+
+# Bucket column that splits each meter series into UTC days.
+DAY = "_poll_day"
 
 READING_COLUMNS = ["meter_id", "zone", "series", "category", "poll_time", "reading", "last_update", "received_at"]
 
@@ -20,21 +24,53 @@ def version_order() -> list[Column]:
             F.col("last_update").desc_nulls_last()]
 
 
-def latest_versions(readings: DataFrame, cluster_by_meter: bool = False) -> DataFrame:
+def latest_versions(readings: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
     """One row per (meter_id, poll_time): the latest ``received_at``, then the larger reading (NULL last).
 
-    A ``row_number`` window over (meter_id, poll_time). With ``cluster_by_meter``
-    the rows are hash-partitioned by meter only, so a following per-meter
-    window in ``poll_time`` order reuses both the partitioning and the sort:
-    one shuffle and one sort for version choice and deltas together.
+    Exact copies are collapsed first by ``dropDuplicates``, whose partial
+    aggregation runs before its shuffle, so a row delivered very many times
+    never reaches one task in bulk. The choice among versions is a
+    ``row_number`` window. With ``cluster_by`` (e.g. ``("meter_id",)``) the
+    rows are hash-partitioned by those columns and sorted once, and a
+    following per-meter window in ``poll_time`` order reuses both.
     """
-    src = readings.select(*READING_COLUMNS)
-    if cluster_by_meter:
-        src = src.repartition("meter_id")
-    w = Window.partitionBy("meter_id", "poll_time").orderBy(*version_order())
+    src = readings.select(*READING_COLUMNS).dropDuplicates()
+    keys = ["meter_id", "poll_time"]
+    if cluster_by:
+        src = src.repartition(*cluster_by)
+        keys = [c for c in cluster_by if c not in keys] + keys
+    w = Window.partitionBy(*keys).orderBy(*version_order())
     return src.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def previous_in_series(df: DataFrame, key: str, order: str, values: list[str], bucket: str) -> DataFrame:
+    """Add ``prev_<v>`` (the previous row's values of the same ``key`` in ``order``) and ``has_prev``.
+
+    The series is cut into buckets (``bucket``, e.g. the UTC day) so that a
+    very long series spreads over many tasks: ``lag`` runs inside each
+    bucket, and the first row of a bucket takes the last row of the key's
+    previous non-empty bucket from a small table holding one row per
+    (key, bucket), joined back on those two columns.
+    """
+    w = Window.partitionBy(key, bucket).orderBy(order)
+    cols = values + [order]
+    d = df.withColumns({f"_in_{c}": F.lag(c).over(w) for c in cols})
+    d = d.withColumn("_is_last", F.lead(order).over(w).isNull())
+    last = d.where("_is_last").select(key, bucket, F.struct(*cols).alias("_last"))
+    wb = Window.partitionBy(key).orderBy(bucket)
+    boundary = last.select(key, bucket, F.lag("_last").over(wb).alias("_before"))
+    first_rows = F.col(f"_in_{order}").isNull()
+    # Null-safe equality: no IsNotNull filter is inferred on one side only, so both
+    # sides keep the same plan and Spark reuses the shuffle instead of recomputing it.
+    b = boundary.withColumnsRenamed({key: "_bk", bucket: "_bb"})
+    cond = d[key].eqNullSafe(b["_bk"]) & d[bucket].eqNullSafe(b["_bb"])
+    joined = d.join(b, cond, "left").drop("_bk", "_bb")
+    out = joined.withColumns({
+        f"prev_{c}": F.when(first_rows, F.col("_before")[c]).otherwise(F.col(f"_in_{c}")) for c in values})
+    out = out.withColumn("has_prev", F.when(first_rows, F.col("_before").isNotNull()).otherwise(F.lit(True)))
+    return out.drop(*[f"_in_{c}" for c in cols], "_is_last", "_before")
+
+
 def floor_at(value: Column, floor: float = 0.0) -> Column:
     """Raise values below ``floor`` to it; NULL stays NULL."""
     return F.when(value < floor, F.lit(floor)).otherwise(value)
@@ -56,9 +92,30 @@ def period_delta(kept: DataFrame, keys=("meter_id",), time: str = "poll_time", v
     return with_prev.withColumn("delta", floor_at(subtract_baseline(F.col(value), F.col("_prev")))).drop("_prev")
 
 
-def meter_deltas(readings: DataFrame) -> DataFrame:
-    """Latest versions with their per-meter hourly delta (one shuffle, by meter)."""
-    return period_delta(latest_versions(readings, cluster_by_meter=True))
+def meter_deltas(readings: DataFrame, split_by_day: bool = False) -> DataFrame:
+    """Latest versions with their per-meter hourly delta.
+
+    By default version choice and the previous reading share one hash
+    partitioning by meter and one sort (a meter's series holds one reading
+    per hour, so it is bounded by the time span). ``split_by_day`` cuts each
+    series into UTC days instead, for series too long for one task; day
+    boundaries are then stitched through a small per-(meter, day) table at the
+    cost of a second pass over the input.
+    """
+    if not split_by_day:
+        return period_delta(latest_versions(readings, cluster_by=("meter_id",)))
+    src = readings.select(*READING_COLUMNS).withColumn(DAY, utc_date("poll_time"))
+    kept = latest_versions_bucketed(src)
+    prev = previous_in_series(kept, "meter_id", "poll_time", ["reading"], DAY)
+    out = prev.withColumn("delta", floor_at(subtract_baseline(F.col("reading"), F.col("prev_reading"))))
+    return out.drop(DAY, "prev_reading", "has_prev")
+
+
+def latest_versions_bucketed(src: DataFrame) -> DataFrame:
+    """Latest versions of readings that carry the day bucket column, partitioned by (meter, day)."""
+    dedup = src.dropDuplicates().repartition("meter_id", DAY)
+    w = Window.partitionBy("meter_id", DAY, "poll_time").orderBy(*version_order())
+    return dedup.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def series_keys(df: DataFrame, col: str = "series") -> DataFrame:

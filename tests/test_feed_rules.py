@@ -107,3 +107,16 @@ def test_message_rules(spark):
                         ("no_energy", 0): "no_energy", ("no_energy", 1): "no_energy"}
     fields = explode_records(df.where(F.col("message_id") == "no_energy")).orderBy("pos").collect()
     assert [r["Energy"] for r in fields] == [None, None]
+
+
+def test_day_split_deltas_equal_whole_series(spark):
+    from panelfeed.operators.readings import meter_deltas
+    from panelfeed.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    for scale in ("sf0.01", "odd"):
+        r = read_table(spark, data_dir(scale), "grid_readings")
+        a = meter_deltas(r).select("meter_id", "poll_time", "reading", "delta")
+        b = meter_deltas(r, split_by_day=True).select("meter_id", "poll_time", "reading", "delta")
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
