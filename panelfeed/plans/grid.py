@@ -109,8 +109,11 @@ def reading_faults(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def meter_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Runs of missing hourly polls between each meter's first and last poll."""
-    polls = _readings(spark, base_dir).select("meter_id", "poll_time").repartition("meter_id").distinct()
+    """Runs of missing hourly polls between each meter's first and last poll.
+
+    Repeated polls collapse map-side (``distinct``) before the per-meter window.
+    """
+    polls = _readings(spark, base_dir).select("meter_id", "poll_time").distinct()
     w = Window.partitionBy("meter_id").orderBy("poll_time")
     prev = F.lag("poll_time").over(w)
     steps = polls.select("meter_id", "poll_time", prev.alias("prev"))
