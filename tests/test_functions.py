@@ -10,7 +10,7 @@ from panelfeed.functions.csvtext import field_values, split_fields
 from panelfeed.functions.messages import json_kind
 from panelfeed.functions.text import decimal_to, fold_ascii_col, loose_key, strip_quotes_col
 from panelfeed.functions.timecols import parse_feed_time, utc_text
-from tests.landing_reference import fields_of
+from tests.landing_rules import fields_of
 
 
 def _one_col(spark, values, type_name="string"):
