@@ -10,6 +10,7 @@ import os
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark.sql.types import TimestampType
 
 
 def duck_frame(sql: str, base_dir: str) -> pd.DataFrame:
@@ -92,6 +93,13 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 def assert_same_rows(spark_df, sql: str, base_dir: str, rel: float = 1e-5) -> int:
     """Rows of the Spark result equal the DuckDB rows as multisets; returns the row count."""
     got = spark_df.toPandas()
+    zone = spark_df.sparkSession.conf.get("spark.sql.session.timeZone")
+    for f in spark_df.schema.fields:
+        if isinstance(f.dataType, TimestampType) and f.name in got.columns:
+            col = pd.to_datetime(got[f.name])
+            if col.dt.tz is None:
+                col = col.dt.tz_localize(zone, ambiguous="NaT", nonexistent="NaT")
+            got[f.name] = col.dt.tz_convert("UTC").dt.tz_localize(None)
     want = duck_frame(sql, base_dir)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     cols = list(got.columns)
