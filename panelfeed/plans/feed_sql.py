@@ -89,3 +89,11 @@ FROM accepted UNION ALL SELECT 'archive', count(*), count(DISTINCT message_id) F
 APPEND_CSV_SQL = "WITH " + _RECORDS + """ SELECT message_id, CAST(pos AS VARCHAR) AS pos, coalesce(Energy, '') AS Energy,
   coalesce(CAST(Value AS VARCHAR), '') AS Value, coalesce(Renovable, '') AS Renovable,
   coalesce(strftime(Time, '%Y-%m-%dT%H:%M:%S'), '') AS Time FROM accepted"""
+
+FEED_GAPS_SQL = "WITH " + _RECORDS + """, h AS (
+  SELECT DISTINCT zone, date_trunc('hour', min(Time)) AS hour FROM accepted WHERE zone IS NOT NULL
+  GROUP BY message_id, zone),
+s AS (SELECT zone, hour, lag(hour) OVER (PARTITION BY zone ORDER BY hour) AS prev FROM h)
+SELECT zone, prev + INTERVAL 1 HOUR AS gap_start, hour - INTERVAL 1 HOUR AS gap_end,
+  CAST(epoch(hour - prev) / 3600 AS BIGINT) - 1 AS missing
+FROM s WHERE prev IS NOT NULL AND hour - prev > INTERVAL 1 HOUR"""

@@ -219,3 +219,32 @@ def merge_readings(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     for day, dates in schedule:
         merge_arrivals(spark, readings.where(F.col("arrival_day") == F.lit(day)), table, list(dates))
     return spark.read.parquet(table).select(*READING_COLUMNS)
+
+
+def reading_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Meter polls received in more than one version: how many, over how long, first and final value.
+
+    ``versions`` counts distinct readings (NULL is one value); the first
+    version is the earliest received (ties: larger reading, NULL last), the
+    final one the version the current-readings table keeps. One map-side
+    combinable aggregation per (meter, poll).
+    """
+    r = _readings(spark, base_dir)
+    first_key = F.struct("received_at", F.coalesce(-F.col("reading"), F.lit(float("inf"))))
+    final_key = F.struct("received_at", F.coalesce(F.col("reading"), F.lit(float("-inf"))))
+    per_poll = r.groupBy("meter_id", "poll_time").agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.count_distinct("reading") + F.max(F.col("reading").isNull().cast("int"))).alias("versions"),
+        F.min("received_at").alias("first_received"), F.max("received_at").alias("final_received"),
+        F.min_by("reading", first_key).alias("first_reading"), F.max_by("reading", final_key).alias("final_reading"))
+    out = per_poll.where(F.col("versions") > 1)
+    return out.select("meter_id", "poll_time", "rows", out["versions"].cast("bigint").alias("versions"),
+                      "first_received", "final_received", "first_reading", "final_reading",
+                      whole_seconds_between("first_received", "final_received").alias("revision_delay_seconds"))
+
+
+def generation_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typical generation per zone, technology key and UTC hour of day, over the hours with a value."""
+    hourly = hourly_generation(spark, base_dir).where(F.col("energy").isNotNull())
+    return hourly.groupBy("zone", "series_key", F.hour(utc_wall("poll_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("energy").alias("mean_energy"), F.max("energy").alias("peak_energy"))

@@ -79,3 +79,20 @@ STREAM_ZONE_GENERATION_SQL = "WITH " + _STREAM_KEPT + """ SELECT zone, poll_time
 
 STREAM_READING_VALIDATION_SQL = """SELECT *, CASE WHEN reading IS NULL THEN 'null_reading'
   WHEN reading < 0 THEN 'negative_reading' END AS reason FROM grid_readings"""
+
+READING_REVISIONS_SQL = """WITH g AS (
+  SELECT meter_id, poll_time, count(*) AS rows,
+    count(DISTINCT reading) + max(CASE WHEN reading IS NULL THEN 1 ELSE 0 END) AS versions,
+    min(received_at) AS first_received, max(received_at) AS final_received,
+    arg_min_null(reading, (received_at, coalesce(-reading, 'inf'::DOUBLE))) AS first_reading,
+    arg_max_null(reading, (received_at, coalesce(reading, '-inf'::DOUBLE))) AS final_reading
+  FROM grid_readings GROUP BY 1, 2)
+SELECT meter_id, poll_time, rows, CAST(versions AS BIGINT) AS versions, first_received, final_received,
+  first_reading, final_reading,
+  CAST(trunc((epoch_us(final_received) - epoch_us(first_received)) / 1000000.0) AS BIGINT) AS revision_delay_seconds
+FROM g WHERE versions > 1"""
+
+GENERATION_PROFILE_SQL = "WITH h AS (" + HOURLY_GENERATION_SQL + """)
+SELECT zone, series_key, CAST(hour(timezone('UTC', poll_time)) AS INTEGER) AS hour, count(*) AS hours,
+  avg(energy) AS mean_energy, max(energy) AS peak_energy
+FROM h WHERE energy IS NOT NULL GROUP BY 1, 2, 3"""

@@ -82,4 +82,7 @@ ORACLE_CASES = {
     "stream_delta": (grid_stream.stream_delta, grid_sql.STREAM_DELTA_SQL),
     "stream_zone_generation": (grid_stream.stream_zone_generation, grid_sql.STREAM_ZONE_GENERATION_SQL),
     "stream_reading_validation": (grid_stream.stream_reading_validation, grid_sql.STREAM_READING_VALIDATION_SQL),
+    "reading_revisions": (grid.reading_revisions, grid_sql.READING_REVISIONS_SQL),
+    "generation_profile": (grid.generation_profile, grid_sql.GENERATION_PROFILE_SQL),
+    "feed_gaps": (feed.feed_gaps, feed_sql.FEED_GAPS_SQL),
 }
