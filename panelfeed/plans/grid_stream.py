@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfeed.session import path_exists, work_dir
+from panelfeed.session import default_state_partitions, path_exists, shuffle_partitions, work_dir
 from panelfeed.streaming.readings import overwrite_result, stream_deltas, validate_batch
 from panelfeed.streaming.sources import read_table_stream
 
@@ -18,7 +18,8 @@ def run_stream_delta(readings: DataFrame, root: str, available_now: bool = True)
     """Append per-meter stream deltas to a Parquet table under a checkpoint; returns the query."""
     w = stream_deltas(readings).writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w
-    return w.start(f"{root}/deltas")
+    with shuffle_partitions(readings.sparkSession, default_state_partitions(readings.sparkSession)):
+        return w.start(f"{root}/deltas")
 
 
 def stream_delta(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,7 +36,8 @@ def run_zone_generation(readings: DataFrame, root: str, available_now: bool = Tr
     w = (totals.writeStream.outputMode("complete").foreachBatch(overwrite_result(f"{root}/result"))
          .option("checkpointLocation", f"{root}/checkpoint"))
     w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    with shuffle_partitions(readings.sparkSession, default_state_partitions(readings.sparkSession)):
+        return w.start()
 
 
 def stream_zone_generation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,6 +75,9 @@ def stream_hourly_watermark(spark: SparkSession, base_dir: str, out_dir: str | N
     hourly = d.groupBy("zone", F.window("poll_time", "1 hour").alias("hour")).agg(
         F.sum("delta").alias("energy"), F.count(F.lit(1)).alias("meters"))
     out = hourly.select("zone", F.col("hour.end").alias("hour_end"), "energy", "meters")
-    (out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
-     .trigger(availableNow=True).start(f"{root}/hourly").awaitTermination())
+    writer = (out.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True))
+    with shuffle_partitions(spark, default_state_partitions(spark)):
+        query = writer.start(f"{root}/hourly")
+    query.awaitTermination()
     return spark.read.parquet(f"{root}/hourly")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,3 +58,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Use ``n`` shuffle partitions inside the block (for starting a stateful stream), then restore.
+
+    A stateful stream fixes its number of state partitions in its checkpoint
+    when it first starts; this sets it without changing the session for
+    other work.
+    """
+    if not n:
+        yield
+        return
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stream: the cluster's default parallelism."""
+    return max(spark.sparkContext.defaultParallelism, 1)
