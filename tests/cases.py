@@ -85,4 +85,7 @@ ORACLE_CASES = {
     "reading_revisions": (grid.reading_revisions, grid_sql.READING_REVISIONS_SQL),
     "generation_profile": (grid.generation_profile, grid_sql.GENERATION_PROFILE_SQL),
     "feed_gaps": (feed.feed_gaps, feed_sql.FEED_GAPS_SQL),
+    "read_csv": (landing.read_csv_job, landing_sql.READ_CSV_SQL),
+    "csv_shape_audit": (landing.csv_shape_audit, landing_sql.CSV_SHAPE_AUDIT_SQL),
+    "landed_indicator_long": (landing.landed_indicator_long, landing_sql.LANDED_INDICATOR_LONG_SQL),
 }
