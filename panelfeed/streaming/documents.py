@@ -1,7 +1,8 @@
 """The hourly delta feed run continuously on arriving API documents.
 
 Documents arrive in ``fetched_at`` order. Each micro-batch appends its usable
-documents to a documents table (partition ``batch_id``), then publishes the
+documents to a documents table (partitions ``batch_id`` and UTC poll date,
+so each batch reads only the dates near its cutoff), then publishes the
 polls that are final: those whose ``poll_end`` lies after the previous
 cutoff and at or before the new one, the largest ``fetched_at`` seen so far
 minus ``delay``. A progress table records each batch's cutoff, so a poll is
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfeed.functions.timecols import utc_date
 from panelfeed.operators.documents import encode_messages, poll_documents, poll_records, usable_documents
 from panelfeed.session import path_exists
 
@@ -23,9 +25,9 @@ DOC_COLUMNS = ["response_id", "zone", "poll_end", "window", "fetched_at", "statu
 
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_partition(df: DataFrame, path: str, batch_id: int, *extra: str) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *extra).parquet(path))
 
 
 class FeedPublisher:
@@ -47,9 +49,10 @@ class FeedPublisher:
         return row[0], row[1]
 
     def _publish(self, spark: SparkSession, batch_id: int, lower, upper) -> None:
-        docs = spark.read.parquet(self.docs).where(F.col("poll_end") <= F.lit(upper))
+        docs = spark.read.parquet(self.docs).where(
+            (F.col("poll_end") <= F.lit(upper)) & (F.col("poll_date") <= utc_date(F.lit(upper))))
         if lower is not None:
-            docs = docs.where(F.col("poll_end") > F.lit(lower))
+            docs = docs.where((F.col("poll_end") > F.lit(lower)) & (F.col("poll_date") >= utc_date(F.lit(lower))))
         packed = poll_records(poll_documents(docs.select(*DOC_COLUMNS)), "series", with_pos=True)
         plain = packed.withColumn("rows", F.col("records")).withColumn("records", F.transform(
             "records", lambda r: F.struct(*[r[f].alias(f) for f in ("Energy", "Value", "Renovable", "Time")])))
@@ -60,7 +63,7 @@ class FeedPublisher:
         """``foreachBatch`` step: store the batch's documents, then publish the polls now final."""
         spark = batch.sparkSession
         usable = usable_documents(batch).select(*DOC_COLUMNS)
-        _write_partition(usable, self.docs, batch_id)
+        _write_partition(usable.withColumn("poll_date", utc_date("poll_end")), self.docs, batch_id, "poll_date")
         lower, seen = self._previous(spark, batch_id)
         batch_max = usable.agg(F.max("fetched_at")).first()[0]
         top = max([t for t in (seen, batch_max) if t is not None], default=None)
