@@ -27,19 +27,3 @@ def unpivot_periods(df: DataFrame, ids: list[str], periods: list[str], period_co
     if prefix:
         long = long.withColumn(period_col, F.expr(f"substring(`{period_col}`, {len(prefix) + 1})"))
     return long
-
-
-def stack_periods(df: DataFrame, ids: list[str], periods: list[str], measures: dict[str, str],
-                  period_col: str = "Year", prefix: str = "y") -> DataFrame:
-    """Unpivot several measures at once.
-
-    ``measures`` maps an output column to the column-name prefix holding that
-    measure's periods (``{"MortalityMale": "MortalityMale_"}`` reads
-    ``MortalityMale_y1960`` ...). One row per input row and period.
-    """
-    cells = [
-        F.struct(F.lit(p[len(prefix):] if prefix else p).alias(period_col),
-                 *[F.col(f"`{src}{p}`").alias(name) for name, src in measures.items()])
-        for p in periods
-    ]
-    return df.select(*[F.col(f"`{i}`") for i in ids], F.inline(F.array(*cells)))
