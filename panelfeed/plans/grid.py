@@ -148,11 +148,13 @@ def approx_distinct_meters(spark: SparkSession, base_dir: str, rsd: float = 0.01
 def approx_delta_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of hourly deltas per technology key.
 
-    Sketches merge map-side per raw technology text; the key of each text
-    comes from a join with the (small) table of distinct texts.
+    Sketches merge map-side per technology key; the key of each raw text
+    comes from a join with the small table of distinct texts, read from a
+    one-column scan of the readings rather than from the delta pipeline.
     """
-    d = meter_deltas(_readings(spark, base_dir)).where(F.col("delta").isNotNull())
-    keyed = d.select("series", "delta").join(series_keys(d), "series")
+    readings = _readings(spark, base_dir)
+    d = meter_deltas(readings).where(F.col("delta").isNotNull())
+    keyed = d.select("series", "delta").join(series_keys(readings), "series")
     q = keyed.groupBy("series_key").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("delta", [0.5, 0.9, 0.99], accuracy).alias("p"))
@@ -165,21 +167,23 @@ def generation_forecast(spark: SparkSession, base_dir: str, days: int = 7) -> Da
 
     Seasonal average: the forecast for the hour after the last observed hour
     is the mean generation at the same hour of day over the previous ``days``
-    days (falling back to the last observed value when that hour was never seen).
+    days (falling back to the last observed value when that hour was never
+    seen). One pass: the last hour of each series comes from a window over
+    the series (one row per hour, so bounded by the time span), and the
+    seasonal mean is a conditional aggregate.
     """
     hourly = hourly_generation(spark, base_dir).where(F.col("energy").isNotNull())
     keys = ["zone", "series_key"]
-    last = hourly.groupBy(*keys).agg(F.max(F.struct("poll_time", "energy")).alias("l"))
-    last = last.select(*keys, (F.col("l.poll_time") + _hour()).alias("forecast_time"),
-                       F.col("l.energy").alias("last_energy"))
-    hist = hourly.join(last, keys).where(
-        (F.col("poll_time") >= F.col("forecast_time") - F.expr(f"INTERVAL {days} DAYS"))
-        & (F.hour(utc_wall("poll_time")) == F.hour(utc_wall("forecast_time"))))
-    seasonal = hist.groupBy(*keys).agg(F.avg("energy").alias("seasonal"), F.count(F.lit(1)).alias("n_obs"))
-    out = last.join(seasonal, keys, "left")
-    return out.select(*keys, "forecast_time",
-                      F.coalesce(F.col("seasonal"), F.col("last_energy")).alias("forecast"),
-                      F.coalesce(F.col("n_obs"), F.lit(0)).cast("bigint").alias("n_obs"))
+    w = Window.partitionBy(*keys)
+    h = hourly.select(*keys, "poll_time", "energy",
+                      (F.max("poll_time").over(w) + _hour()).alias("forecast_time"),
+                      F.max_by("energy", "poll_time").over(w).alias("last_energy"))
+    same_hour = ((F.col("poll_time") >= F.col("forecast_time") - F.expr(f"INTERVAL {days} DAYS"))
+                 & (F.hour(utc_wall("poll_time")) == F.hour(utc_wall("forecast_time"))))
+    out = h.groupBy(*keys, "forecast_time", "last_energy").agg(
+        F.avg(F.when(same_hour, F.col("energy"))).alias("seasonal"), F.count_if(same_hour).alias("n_obs"))
+    return out.select(*keys, "forecast_time", F.coalesce("seasonal", "last_energy").alias("forecast"),
+                      F.col("n_obs").cast("bigint").alias("n_obs"))
 
 
 def merge_arrivals(spark: SparkSession, arrivals: DataFrame, table_path: str, dates=None) -> None:
