@@ -10,11 +10,13 @@ national zone never lands in a single task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfeed.functions.text import loose_key
 from panelfeed.functions.timecols import utc_date, utc_wall, whole_seconds_between
+from panelfeed.operators.joins import broadcast_if_small
 from panelfeed.operators.readings import READING_COLUMNS, latest_versions, meter_deltas, series_keys
 from panelfeed.session import checkpoint_root, path_exists, work_dir
 from panelfeed.sinks import overwrite_table
@@ -149,12 +151,15 @@ def approx_delta_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
     """Approximate median, 90th and 99th percentile of hourly deltas per technology key.
 
     Sketches merge map-side per technology key; the key of each raw text
-    comes from a join with the small table of distinct texts, read from a
-    one-column scan of the readings rather than from the delta pipeline.
+    comes from a join with the table of distinct texts, read from a
+    one-column scan of the readings rather than from the delta pipeline and
+    broadcast after a size check, so the deltas are never shuffled by the
+    few (skewed) technology keys.
     """
     readings = _readings(spark, base_dir)
     d = meter_deltas(readings).where(F.col("delta").isNotNull())
-    keyed = d.select("series", "delta").join(series_keys(readings), "series")
+    keys = broadcast_if_small(series_keys(readings).persist(StorageLevel.MEMORY_AND_DISK))
+    keyed = d.select("series", "delta").join(keys, "series")
     q = keyed.groupBy("series_key").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("delta", [0.5, 0.9, 0.99], accuracy).alias("p"))
