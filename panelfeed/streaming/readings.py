@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from panelfeed.functions.timecols import utc_date
+from panelfeed.session import checkpoint_root, path_exists
+
 STATE_SCHEMA = StructType([StructField("last_poll_us", LongType()), StructField("last_reading", DoubleType())])
 DELTA_SCHEMA = StructType([
     StructField("meter_id", LongType()), StructField("zone", StringType()), StructField("poll_us", LongType()),
@@ -84,10 +87,30 @@ def validate_batch(batch: DataFrame, batch_id: int, clean: str, quarantine: str)
          .partitionBy("batch_id").parquet(path))
 
 
-def overwrite_result(path: str):
-    """``foreachBatch`` function that replaces a result table with a complete-mode batch."""
+
+
+def upsert_by_date(path: str, keys: list[str], time_col: str):
+    """``foreachBatch`` function: replace the rows of ``keys`` in a result table partitioned by UTC date.
+
+    Each update-mode batch carries the new values of the groups it changed.
+    Only the dates it touches are read, merged (new rows win) and rewritten;
+    lineage is cut with ``checkpoint`` before those partitions are replaced,
+    so a replayed batch gives the same table.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        spark = batch.sparkSession
+        checkpoint_root(spark)
+        fresh = batch.withColumn("result_date", utc_date(time_col))
+        dates = [r[0] for r in fresh.select("result_date").distinct().collect()]
+        if not dates:
+            return
+        merged = fresh
+        if path_exists(spark, path):
+            old = spark.read.parquet(path).where(F.col("result_date").isin(dates))
+            merged = old.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
+        merged = merged.checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("result_date")
+         .parquet(path))
     return write
 
 
