@@ -24,6 +24,7 @@ from panelfeed.operators.joins import attach_optional, enrich_dimension, merge_m
 from panelfeed.operators.reshape import PANEL_YEARS, unpivot_periods, year_columns
 from panelfeed.session import work_dir
 from panelfeed.sinks import overwrite_table, write_csv, write_single_csv
+from panelfeed.sources.exports import read_dimension_export, read_doctor_export, read_indicator_exports
 from panelfeed.sources.tables import read_table
 
 # Indicator codes of the panel and the measure each one supplies, in join order.
@@ -140,7 +141,7 @@ def indicator_panel_frame(spark: SparkSession, base_dir: str, years=None) -> Dat
 
 
 def indicator_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                    table: str | None = None, years=None) -> DataFrame:
+                    table: str | None = None, years=None, inputs: tuple | None = None) -> DataFrame:
     """Build the panel, publish the text CSV and the typed table, return the typed table.
 
     Stage row counts (source, unpivoted, joined, panel) are gathered with
@@ -153,8 +154,8 @@ def indicator_panel(spark: SparkSession, base_dir: str, out_dir: str | None = No
     t = _reader(spark, base_dir)
     n_years = len(PANEL_YEARS if years is None else years)
     seen_source, seen_joined, seen_panel = Observation("source"), Observation("joined"), Observation("panel")
-    joined = panel_text(t("indicator_wide"), t("area_meta"), t("doctor_counts"), years, keep_empty=True,
-                        source_count=seen_source)
+    wide, dim, doctors = inputs or (t("indicator_wide"), t("area_meta"), t("doctor_counts"))
+    joined = panel_text(wide, dim, doctors, years, keep_empty=True, source_count=seen_source)
     joined = joined.observe(seen_joined, F.count(F.lit(1)).alias("n"))
     text = joined.where(any_not_null(MEASURE_NAMES)).observe(seen_panel, F.count(F.lit(1)).alias("n"))
     text = text.persist(StorageLevel.MEMORY_AND_DISK)
@@ -287,3 +288,11 @@ def period_snapshot(spark: SparkSession, base_dir: str, code: str = "MRT.CHR.MA"
     finally:
         snap.unpersist()
     return spark.read.parquet(f"{out}/table")
+
+
+def indicator_panel_from_exports(spark: SparkSession, indicator_paths, dimension_path, doctor_path,
+                                 out_dir: str | None = None, table: str | None = None, years=None) -> DataFrame:
+    """The panel job on headed CSV exports (the four indicator files, the dimension, the doctor counts)."""
+    inputs = (read_indicator_exports(spark, indicator_paths), read_dimension_export(spark, dimension_path),
+              read_doctor_export(spark, doctor_path))
+    return indicator_panel(spark, "", out_dir or work_dir(spark, "indicator_panel"), table, years, inputs)
