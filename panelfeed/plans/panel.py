@@ -264,11 +264,16 @@ SNAPSHOT_YEARS = [1990, 2000, 2010, 2020]
 
 
 def period_snapshot_frame(spark: SparkSession, base_dir: str, code: str = "MRT.CHR.MA",
-                          years=None) -> DataFrame:
-    """One indicator's chosen year cells, still wide, with region, income group and notes."""
+                          years=None, inputs: tuple | None = None) -> DataFrame:
+    """One indicator's chosen year cells, still wide, with region, income group and notes.
+
+    ``inputs`` (indicator_wide, area_meta DataFrames) replaces the stored tables.
+    """
     yrs = SNAPSHOT_YEARS if years is None else years
-    wide = read_table(spark, base_dir, "indicator_wide").where(F.col("indicator_code") == code)
-    dim = clean_dimension(read_table(spark, base_dir, "area_meta")).select(
+    wide_src, dim_src = inputs or (read_table(spark, base_dir, "indicator_wide"),
+                                   read_table(spark, base_dir, "area_meta"))
+    wide = wide_src.where(F.col("indicator_code") == code)
+    dim = clean_dimension(dim_src).select(
         F.col("area_code").alias("countryCode"), F.col("region").alias("Region"),
         F.col("income_group").alias("IncomeGroup"), F.col("special_notes").alias("SpecialNotes"))
     facts = wide.select(F.col("country_code").alias("countryCode"), F.col("country_name").alias("countryName"),
@@ -278,10 +283,10 @@ def period_snapshot_frame(spark: SparkSession, base_dir: str, code: str = "MRT.C
 
 
 def period_snapshot(spark: SparkSession, base_dir: str, code: str = "MRT.CHR.MA", years=None,
-                    out_dir: str | None = None, table: str | None = None) -> DataFrame:
+                    out_dir: str | None = None, table: str | None = None, inputs: tuple | None = None) -> DataFrame:
     """Publish the snapshot as one CSV file and as a table; return the table."""
     out = out_dir or work_dir(spark, "period_snapshot")
-    snap = period_snapshot_frame(spark, base_dir, code, years).persist(StorageLevel.MEMORY_AND_DISK)
+    snap = period_snapshot_frame(spark, base_dir, code, years, inputs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_single_csv(snap, f"{out}/csv")
         overwrite_table(snap, f"{out}/table", table)
@@ -296,3 +301,10 @@ def indicator_panel_from_exports(spark: SparkSession, indicator_paths, dimension
     inputs = (read_indicator_exports(spark, indicator_paths), read_dimension_export(spark, dimension_path),
               read_doctor_export(spark, doctor_path))
     return indicator_panel(spark, "", out_dir or work_dir(spark, "indicator_panel"), table, years, inputs)
+
+
+def period_snapshot_from_exports(spark: SparkSession, indicator_path, dimension_path, code: str = "MRT.CHR.MA",
+                                 out_dir: str | None = None, table: str | None = None) -> DataFrame:
+    """The snapshot job on a headed indicator CSV export and the dimension export."""
+    inputs = (read_indicator_exports(spark, indicator_path), read_dimension_export(spark, dimension_path))
+    return period_snapshot(spark, "", code, None, out_dir, table, inputs)

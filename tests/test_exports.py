@@ -34,3 +34,15 @@ def test_panel_from_exports_equals_panel_from_tables(spark, tmp_path, scale):
     want = panel.indicator_panel(spark, base, out_dir=str(tmp_path / "want"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_snapshot_from_exports_equals_snapshot_from_tables(spark, tmp_path):
+    base = data_dir("sf0.01")
+    wide = read_table(spark, base, "indicator_wide").where("indicator_code = 'MRT.CHR.MA'")
+    _export(wide, INDICATOR_HEADERS, str(tmp_path / "ind"))
+    _export(read_table(spark, base, "area_meta"), DIMENSION_HEADERS, str(tmp_path / "dim"), pad_last=True)
+    got = panel.period_snapshot_from_exports(spark, str(tmp_path / "ind"), str(tmp_path / "dim"),
+                                             out_dir=str(tmp_path / "out"))
+    want = panel.period_snapshot(spark, base, out_dir=str(tmp_path / "want"))
+    assert got.columns == want.columns
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
