@@ -50,3 +50,17 @@ def test_json_column_round_trip_writes_nulls(spark):
     text = encoded.select(F.decode("value", "UTF-8")).first()[0]
     assert json.loads(text) == [{"Energy": "A", "Value": None}]
     assert os.linesep not in text
+
+
+def test_broker_records_become_feed_messages(spark):
+    from panelfeed.streaming.sources import broker_messages
+
+    # Made-up broker records: one with a key and a zone header, one without either.
+    raw = spark.createDataFrame(
+        [(b"m-1", b"[]", "feed", 0, 7, [("zone", b"NAT")]), (None, b"{}", "feed", 1, 9, [])],
+        "key binary, value binary, topic string, partition int, offset long, "
+        "headers array<struct<key: string, value: binary>>").withColumn("timestamp", F.current_timestamp())
+    rows = {r["message_id"]: r for r in broker_messages(raw).collect()}
+    assert set(rows) == {"m-1", "feed/1/9"}
+    assert rows["m-1"]["zone"] == "NAT" and rows["feed/1/9"]["zone"] is None
+    assert bytes(rows["m-1"]["payload"]) == b"[]"
