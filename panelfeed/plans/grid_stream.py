@@ -70,6 +70,18 @@ def stream_reading_validation(spark: SparkSession, base_dir: str, out_dir: str |
 
 
 
+def run_hourly_watermark(readings: DataFrame, root: str, delay: str = "6 hours", available_now: bool = True):
+    """Append each zone's generation per poll hour once the watermark on poll_time is ``delay`` past it."""
+    d = stream_deltas(readings).withWatermark("poll_time", delay)
+    hourly = d.groupBy("zone", F.window("poll_time", "1 hour").alias("hour")).agg(
+        F.sum("delta").alias("energy"), F.count(F.lit(1)).alias("meters"))
+    out = hourly.select("zone", F.col("hour.start").alias("poll_time"), "energy", "meters")
+    writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    with shuffle_partitions(readings.sparkSession, default_state_partitions(readings.sparkSession)):
+        return writer.start(f"{root}/hourly")
+
+
 def stream_hourly_watermark(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             delay: str = "6 hours") -> DataFrame:
     """Hourly generation per zone, each hour final once the watermark is ``delay`` past it.
@@ -78,13 +90,5 @@ def stream_hourly_watermark(spark: SparkSession, base_dir: str, out_dir: str | N
     dropped; only finalised hours are appended, each once.
     """
     root = out_dir or work_dir(spark, "stream_hourly_watermark")
-    d = stream_deltas(_readings(spark, base_dir)).withWatermark("poll_time", delay)
-    hourly = d.groupBy("zone", F.window("poll_time", "1 hour").alias("hour")).agg(
-        F.sum("delta").alias("energy"), F.count(F.lit(1)).alias("meters"))
-    out = hourly.select("zone", F.col("hour.end").alias("hour_end"), "energy", "meters")
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True))
-    with shuffle_partitions(spark, default_state_partitions(spark)):
-        query = writer.start(f"{root}/hourly")
-    query.awaitTermination()
+    run_hourly_watermark(_readings(spark, base_dir), root, delay).awaitTermination()
     return spark.read.parquet(f"{root}/hourly")

@@ -80,3 +80,28 @@ def test_stream_deltas_equal_batch_deltas_for_any_split(spark, tmp_path, chunk):
     batch = meter_deltas(spark.createDataFrame(pdf)).select("meter_id", "poll_time", "delta")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_watermarked_hourly_totals_emit_final_hours_once(spark, tmp_path):
+    from panelfeed.plans.grid_stream import run_hourly_watermark
+
+    pdf = _in_order_readings(40)
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    for i, start in enumerate(range(0, len(pdf), 9)):
+        path = os.path.join(src, f"part-{i:04d}.parquet")
+        pdf.iloc[start:start + 9].to_parquet(path, index=False, coerce_timestamps="us",
+                                             allow_truncated_timestamps=True)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    schema = spark.createDataFrame(pdf.head(1)).schema
+    root = str(tmp_path / "out")
+    run_hourly_watermark(read_folder_stream(spark, src, schema, max_files=1), root).awaitTermination()
+    got = spark.read.parquet(f"{root}/hourly")
+    assert got.groupBy("zone", "poll_time").count().where("count > 1").count() == 0
+    deltas = meter_deltas(spark.createDataFrame(pdf))
+    cutoff = pdf["poll_time"].max() - pd.Timedelta(hours=7)
+    want = deltas.where(F.col("poll_time") <= F.lit(cutoff.to_pydatetime())).groupBy("zone", "poll_time").agg(
+        F.sum("delta").alias("energy"), F.count(F.lit(1)).alias("meters"))
+    emitted = got.where(F.col("poll_time") <= F.lit(cutoff.to_pydatetime()))
+    assert emitted.count() == want.count()
+    assert emitted.select("zone", "poll_time", "energy", "meters").exceptAll(want).count() == 0
