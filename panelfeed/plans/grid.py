@@ -48,16 +48,16 @@ def period_delta_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_generation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Generation per zone, technology key and poll hour, summed over meters.
 
-    Deltas are summed per raw technology text first; the Unicode key is then
-    computed on those partial sums and the sums merged per key, so the Python
-    helper sees aggregated rows rather than every reading.
+    The technology key (a Python Unicode helper) is computed once per distinct
+    written name and joined to the deltas as a size-checked broadcast, so the
+    helper never sees the readings and the sum is one map-side combined
+    aggregation.
     """
-    d = meter_deltas(_readings(spark, base_dir))
-    partial = d.groupBy("zone", "series", "poll_time").agg(
+    readings = _readings(spark, base_dir)
+    keys = broadcast_if_small(series_keys(readings).persist(StorageLevel.MEMORY_AND_DISK))
+    d = meter_deltas(readings).join(keys, "series")
+    return d.groupBy("zone", "series_key", "poll_time").agg(
         F.sum("delta").alias("energy"), F.count(F.lit(1)).alias("meters"))
-    keyed = partial.withColumn("series_key", loose_key("series"))
-    return keyed.groupBy("zone", "series_key", "poll_time").agg(
-        F.sum("energy").alias("energy"), F.sum("meters").cast("bigint").alias("meters"))
 
 
 def daily_generation(spark: SparkSession, base_dir: str) -> DataFrame:
