@@ -66,3 +66,17 @@ def test_ensure_table_leaves_existing_table(spark, tmp_path):
     ensure_table(spark, name, FEED_TABLE_SCHEMA, path, ["batch_id"])
     assert spark.table(name).count() == 1
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_delta_feed_rerun_publishes_each_poll_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from panelfeed.plans import api
+
+    base = data_dir("sf0.01")
+    api.delta_feed(spark, base, out_dir=str(tmp_path))
+    first = spark.read.parquet(str(tmp_path / "messages")).count()
+    api.delta_feed(spark, base, out_dir=str(tmp_path))
+    msgs = spark.read.parquet(str(tmp_path / "messages"))
+    assert msgs.count() == first
+    assert msgs.groupBy("zone", "poll_end").count().where(F.col("count") > 1).count() == 0
