@@ -141,7 +141,8 @@ def indicator_panel_frame(spark: SparkSession, base_dir: str, years=None) -> Dat
 
 
 def indicator_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                    table: str | None = None, years=None, inputs: tuple | None = None) -> DataFrame:
+                    table: str | None = None, years=None, inputs: tuple | None = None,
+                    partition_by: list[str] | None = None) -> DataFrame:
     """Build the panel, publish the text CSV and the typed table, return the typed table.
 
     Stage row counts (source, unpivoted, joined, panel) are gathered with
@@ -162,7 +163,7 @@ def indicator_panel(spark: SparkSession, base_dir: str, out_dir: str | None = No
     try:
         csv_view = text.withColumnsRenamed({raw: header for raw, _, header in DOCTOR_COLUMNS})
         write_csv(csv_view, f"{out}/csv")
-        overwrite_table(type_panel(text), f"{out}/table", table)
+        overwrite_table(type_panel(text), f"{out}/table", table, partition_by=partition_by)
     finally:
         text.unpersist()
     source = seen_source.get["n"]
@@ -170,7 +171,7 @@ def indicator_panel(spark: SparkSession, base_dir: str, out_dir: str | None = No
               ("panel", seen_panel.get["n"])]
     spark.createDataFrame(counts, "stage string, n_rows bigint").coalesce(1).write.mode("overwrite").parquet(
         f"{out}/row_counts")
-    return spark.read.parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table").select(*PANEL_COLUMNS)
 
 
 def row_counts(spark: SparkSession, base_dir: str, years=None) -> DataFrame:

@@ -80,3 +80,15 @@ def test_delta_feed_rerun_publishes_each_poll_once(spark, tmp_path):
     msgs = spark.read.parquet(str(tmp_path / "messages"))
     assert msgs.count() == first
     assert msgs.groupBy("zone", "poll_end").count().where(F.col("count") > 1).count() == 0
+
+
+def test_panel_table_in_catalog_partitioned_by_year(spark, tmp_path):
+    base = data_dir("sf0.01")
+    name = "panel_partitioned_test"
+    got = panel.indicator_panel(spark, base, out_dir=str(tmp_path), table=name, partition_by=["Year"])
+    table = spark.table(name)
+    assert table.count() == got.count()
+    assert os.path.isdir(str(tmp_path / "table" / "Year=2000"))
+    plan = _plan(table.where("Year = '2000'"))
+    assert "PartitionFilters: [isnotnull(Year" in plan
+    spark.sql(f"DROP TABLE {name}")
