@@ -24,22 +24,17 @@ def version_order() -> list[Column]:
             F.col("last_update").desc_nulls_last()]
 
 
-def latest_versions(readings: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+def latest_versions(readings: DataFrame) -> DataFrame:
     """One row per (meter_id, poll_time): the latest ``received_at``, then the larger reading (NULL last).
 
-    Exact copies are collapsed first by ``dropDuplicates``, whose partial
-    aggregation runs before its shuffle, so a row delivered very many times
-    never reaches one task in bulk. The choice among versions is a
-    ``row_number`` window. With ``cluster_by`` (e.g. ``("meter_id",)``) the
-    rows are hash-partitioned by those columns and sorted once, and a
-    following per-meter window in ``poll_time`` order reuses both.
+    A ``row_number`` window over (meter_id, poll_time) kept at rank 1. Spark
+    plans it with a partial ``WindowGroupLimit`` before the shuffle, so each
+    map task already keeps one row per (meter, poll): copies and revisions are
+    collapsed map-side and a row delivered very many times never reaches one
+    task in bulk.
     """
-    src = readings.select(*READING_COLUMNS).dropDuplicates()
-    keys = ["meter_id", "poll_time"]
-    if cluster_by:
-        src = src.repartition(*cluster_by)
-        keys = [c for c in cluster_by if c not in keys] + keys
-    w = Window.partitionBy(*keys).orderBy(*version_order())
+    w = Window.partitionBy("meter_id", "poll_time").orderBy(*version_order())
+    src = readings.select(*READING_COLUMNS)
     return src.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -95,15 +90,16 @@ def period_delta(kept: DataFrame, keys=("meter_id",), time: str = "poll_time", v
 def meter_deltas(readings: DataFrame, split_by_day: bool = False) -> DataFrame:
     """Latest versions with their per-meter hourly delta.
 
-    By default version choice and the previous reading share one hash
-    partitioning by meter and one sort (a meter's series holds one reading
-    per hour, so it is bounded by the time span). ``split_by_day`` cuts each
-    series into UTC days instead, for series too long for one task; day
-    boundaries are then stitched through a small per-(meter, day) table at the
-    cost of a second pass over the input.
+    Versions are chosen (and collapsed map-side) per (meter, poll); the
+    previous reading then comes from a ``lag`` window per meter, whose shuffle
+    moves one row per (meter, poll). A meter's series holds one reading per
+    hour, so it is bounded by the time span. ``split_by_day`` cuts each series
+    into UTC days instead, for series too long for one task; day boundaries
+    are then stitched through a small per-(meter, day) table at the cost of a
+    second pass over the input.
     """
     if not split_by_day:
-        return period_delta(latest_versions(readings, cluster_by=("meter_id",)))
+        return period_delta(latest_versions(readings))
     src = readings.select(*READING_COLUMNS).withColumn(DAY, utc_date("poll_time"))
     kept = latest_versions_bucketed(src)
     prev = previous_in_series(kept, "meter_id", "poll_time", ["reading"], DAY)
@@ -113,9 +109,8 @@ def meter_deltas(readings: DataFrame, split_by_day: bool = False) -> DataFrame:
 
 def latest_versions_bucketed(src: DataFrame) -> DataFrame:
     """Latest versions of readings that carry the day bucket column, partitioned by (meter, day)."""
-    dedup = src.dropDuplicates().repartition("meter_id", DAY)
     w = Window.partitionBy("meter_id", DAY, "poll_time").orderBy(*version_order())
-    return dedup.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return src.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def series_keys(df: DataFrame, col: str = "series") -> DataFrame:
