@@ -147,14 +147,20 @@ def doctors_ranking(spark: SparkSession, base_dir: str, top: int = 10, buckets:
 
 
 def orphan_codes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Codes in the exports but not the dimension ('indicator_only'), and the reverse ('dimension_only')."""
+    """Codes in the exports but not the dimension ('indicator_only'), and the reverse ('dimension_only').
+
+    Both sides are counted per code once; one full outer join of the two
+    (unique per side) yields the codes missing on either side.
+    """
     wide_codes = read_table(spark, base_dir, "indicator_wide").groupBy(
         F.col("country_code").alias("code")).agg(F.count(F.lit(1)).alias("rows"))
     dim_codes = read_table(spark, base_dir, "area_meta").groupBy(
         strip_quotes_col("area_code").alias("code")).agg(F.count(F.lit(1)).alias("rows"))
-    left = wide_codes.join(dim_codes.select("code"), "code", "left_anti").withColumn("side", F.lit("indicator_only"))
-    right = dim_codes.join(wide_codes.select("code"), "code", "left_anti").withColumn("side", F.lit("dimension_only"))
-    return left.unionByName(right).select("code", "side", "rows")
+    both = wide_codes.withColumnRenamed("rows", "w").join(dim_codes.withColumnRenamed("rows", "d"), "code", "full_outer")
+    orphans = both.where(F.col("w").isNull() | F.col("d").isNull())
+    return orphans.select(
+        "code", F.when(F.col("d").isNull(), F.lit("indicator_only")).otherwise(F.lit("dimension_only")).alias("side"),
+        F.coalesce("w", "d").alias("rows"))
 
 
 def name_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
