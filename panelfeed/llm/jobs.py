@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from panelfeed.llm.bpe import encode_texts, tokenizer_file
 from panelfeed.llm.language import held_out, learn_profiles, predict_languages
+from panelfeed.llm.licenses import scan_licenses
 from panelfeed.llm.neardup import near_duplicates
+from panelfeed.llm.packing import cut_documents, pack_pieces
 from panelfeed.llm.quality import learn_quality, score_quality
+from panelfeed.llm.secrets import RULES, scan_versions
+from panelfeed.llm.shards import write_shards
+from panelfeed.llm.spots import fingerprint_edits
+from panelfeed.llm.topk import scaled, top_k
+from panelfeed.session import work_dir
 from panelfeed.sources.tables import read_table
 
+END_OF_DOCUMENT = 1
+
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the group of near-equal texts it belongs to."""
@@ -32,3 +46,61 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     score = F.col("quality_score")
     return score_quality(docs, classifier).select(
         "doc_id", fold.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth embedding."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", scaled(F.col("embedding")).alias("vector"))
+    return top_k(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document, from a ledger that starts empty."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = scan_versions(docs, work_dir(spark, "ledger"))
+    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("bigint").alias(f"n_{rule.kind}")
+              for rule in RULES]
+    return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of tokens of every document, with digests of its ids and of the text they decode to."""
+    found = encode_texts(read_table(spark, base_dir, "documents"), tokenizer_file())
+
+    @F.pandas_udf("string")
+    def listed(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda raw: hashlib.sha256(",".join(map(str, np.frombuffer(raw, "<u4").tolist())).encode()).hexdigest())
+
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                        listed("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as token shards in training order; one row for every sequence with its place."""
+    return write_shards(read_table(spark, base_dir, "documents"), tokenizer_file(), work_dir(spark, "shards"),
+                        end=END_OF_DOCUMENT)
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Pieces of all documents packed into windows, each with a checksum of its ids."""
+    pieces = cut_documents(docs, tokenizer_file(), end=END_OF_DOCUMENT)
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into windows of 2048 tokens."""
+    return packed_pieces(read_table(spark, base_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    found = fingerprint_edits(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                        "edited_fingerprint", "near_edited", "near_next")
