@@ -3,9 +3,8 @@
 Each distinct set of shingles is one member. Independent trees branch the
 members by selected minwise tokens: members that share a token of a tree's
 first level share a node; nodes with few members are compared exhaustively,
-larger ones branch again by two further tokens each. A pair at the threshold
-meets in some small node of the default six trees with probability above 0.99,
-a closer pair sooner. Every link is confirmed on the full sets.
+larger ones branch again by further tokens. A pair at the threshold misses the
+first level of all eight trees once in 65,000 cases, a closer pair less often. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -20,10 +19,12 @@ from panelfeed.llm.graph import components, written
 from panelfeed.llm.textbytes import mix, text_words
 
 WIDTH = 5
-TREES = 6
-BRANCHES = 2
+TREES = 8
+#: Further tokens by which a large node branches, level by level: 4 for every 3, so a pair at 0.75 keeps its chance
+#: from level to level, while groups of closer texts hardly multiply.
+BRANCHES = (2, 1, 1)
 TOKENS = 64
-SMALL_NODE = 512
+SMALL_NODE = 2048
 DEEPEST = 8
 PLACES = np.random.default_rng(11).integers(1, 2**63, max(TOKENS, WIDTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Share of equal minwise tokens from which a pair is compared in full; a pair at 0.75 falls below in 1 of 100,000 cases.
@@ -134,10 +135,10 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     row, column = row[keep], place[column[keep]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    shared = np.zeros((len(sets), len(sets)), np.float64)
-    for low in range(0, int(often.sum()), 8192):
-        a, b = np.searchsorted(column, [low, low + 8192])
-        block = np.zeros((len(sets), 8192), np.float32)
+    shared, wide = np.zeros((len(sets), len(sets)), np.float32), 2048
+    for low in range(0, int(often.sum()), wide):
+        a, b = np.searchsorted(column, [low, low + wide])
+        block = np.zeros((len(sets), wide), np.float32)
         block[row[a:b], column[a:b] - low] = 1
         shared += block @ block.T
     return shared
@@ -155,7 +156,7 @@ def confirmed_links(percent: int) -> Callable[[pd.DataFrame], list[tuple]]:
         if len(sets) < 2:
             return []
         members, found = list(sets), list(sets.values())
-        sizes = np.array([len(s) for s in found], np.float64)
+        sizes = np.array([len(s) for s in found], np.float32)
         shared = shared_counts(found)
         label = linked_parts(100 * shared >= percent * (sizes[:, None] + sizes - shared))
         return [(members[i], members[first]) for i, first in enumerate(label) if i != first]
@@ -186,7 +187,7 @@ def small_nodes(members: DataFrame) -> DataFrame:
         if large.isEmpty():
             return done
         if level < DEEPEST:
-            branch = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))
+            branch = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES[level % len(BRANCHES)])))
             place = F.pmod(F.xxhash64("node", "branch"), F.lit(TOKENS)).cast("int")
             live = (large.select("member", "node", branch.alias("branch")).join(members, "member")
                     .select("member", F.xxhash64("node", "branch", token(place)).alias("node")).distinct())
