@@ -19,20 +19,28 @@ from panelfeed.session import work_dir
 from panelfeed.sources.tables import read_table
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python 1,000 at a time, so long ones do not fill an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Reject documents without a language (no letter in them); ``lang`` becomes the predicted one."""
+    bound_batches(spark)
     found = predict_languages(docs, learn_profiles(docs))
     return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Reject documents that are more likely of low quality, as the stored labels mark it."""
+    bound_batches(spark)
     classifier = learn_quality(docs, read_table(spark, base_dir, "labels"))
     return score_quality(docs, classifier).where("quality_score >= 0.5").select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-equal texts."""
+    bound_batches(spark)
     kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
@@ -47,6 +55,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pack the remaining documents into windows of 2048 tokens."""
+    bound_batches(spark)
     return packed_pieces(docs)
 
 

@@ -158,7 +158,8 @@ def confirmed_links(percent: int) -> Callable[[pd.DataFrame], list[tuple]]:
         members, found = list(sets), list(sets.values())
         sizes = np.array([len(s) for s in found], np.float32)
         shared = shared_counts(found)
-        label = linked_parts(100 * shared >= percent * (sizes[:, None] + sizes - shared))
+        close = np.array([100 * own >= percent * (size + sizes - own) for size, own in zip(sizes, shared)])
+        label = linked_parts(close)
         return [(members[i], members[first]) for i, first in enumerate(label) if i != first]
 
     return work

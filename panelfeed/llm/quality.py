@@ -22,7 +22,7 @@ BUCKETS = 1 << 17
 PIECES = (3, 4)
 SAME = np.arange(256, dtype=np.uint8)
 PLACES = np.random.default_rng(5).integers(1, 2**63, max(PIECES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-STEP = 1 << 20
+STEP = 1 << 18
 REPEATED = 0
 END = b" \0 "
 
