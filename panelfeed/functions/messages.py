@@ -19,18 +19,38 @@ def decode_utf8(payload) -> Column:
     return F.try_validate_utf8(_col(payload).cast("string"))
 
 
+def is_one_value(text) -> Column:
+    """Whether the whole text is one JSON value.
+
+    Spark's JSON functions ignore what follows the first value, so the text must also
+    fit as the only element of an array and as the only field of an object.
+    """
+    t = _col(text)
+    return ((F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1)
+            & (F.size(F.json_object_keys(F.concat(F.lit('{"value":'), t, F.lit("}")))) == 1))
+
+
 def json_kind(text) -> Column:
-    """'array', 'object', or NULL when the text is not a JSON array or object."""
+    """'array', 'object', or NULL when the whole text is not a JSON array or object."""
+    t = _col(text)
+    return (F.when(F.json_array_length(t).isNotNull() & is_one_value(t), F.lit("array"))
+            .when(F.json_object_keys(t).isNotNull() & is_one_value(t), F.lit("object")))
+
+
+def array_elements(text) -> Column:
+    """Elements of a JSON array as text; NULL for a string element that holds JSON, which is no record."""
     t = _col(text)
-    return (F.when(F.json_array_length(t).isNotNull(), F.lit("array"))
-            .when(F.json_object_keys(t).isNotNull(), F.lit("object")))
+    elements, typed = F.from_json(t, "array<string>"), F.from_json(t, "array<variant>")
+    checked = F.transform(elements, lambda e, i: F.when(
+        ~F.coalesce(F.schema_of_variant(F.get(typed, i)) == "STRING", F.lit(False)), e))
+    return F.when(t.rlike(r'[\[,]\s*"\s*\{'), checked).otherwise(elements)
 
 
 def record_texts(text) -> Column:
     """The message's elements as JSON text: an array's elements, or the lone object itself."""
     t = _col(text)
     kind = json_kind(t)
-    return (F.when(kind == "array", F.from_json(t, "array<string>"))
+    return (F.when(kind == "array", array_elements(t))
             .when(kind == "object", F.array(t)))
 
 

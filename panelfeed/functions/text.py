@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 # Decimal number text: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -37,7 +37,7 @@ def decimal_to(c, type_name: str = "float") -> Column:
     out, and the cast runs only on gated text, so ANSI mode never raises.
     """
     t = trim_space(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.cast(type_name))
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(type_name))
 
 
 def strip_quotes_col(c) -> Column:
@@ -81,7 +81,8 @@ def _latin_base_letters() -> tuple[str, str]:
 _FOLD_FROM, _FOLD_TO = _latin_base_letters()
 
 # Latin letters that fold to two ASCII letters, keeping case.
-LATIN_EXPANSIONS = {"ß": "ss", "ẞ": "SS", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE"}
+LATIN_EXPANSIONS = {"ß": "ss", "ẞ": "SS", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE",
+                    "ǽ": "ae", "Ǽ": "AE", "ǣ": "ae", "Ǣ": "AE"}
 
 
 def fold_ascii_col(c, normalise: bool = True) -> Column:

@@ -10,6 +10,8 @@ small row per meter and survives restarts through the checkpoint.
 from __future__ import annotations
 
 import sys
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -107,7 +109,9 @@ def upsert_by_date(path: str, keys: list[str], time_col: str):
         merged = fresh
         if path_exists(spark, path):
             old = spark.read.parquet(path).where(F.col("result_date").isin(dates))
-            merged = old.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
+            renewed = fresh.select(*[F.col(k).alias(f"new_{k}") for k in keys])
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys])
+            merged = old.join(renewed, same, "left_anti").unionByName(fresh)
         merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("result_date")
          .parquet(path))
