@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def enrich_dimension(facts: DataFrame, dim: DataFrame, keys: list[str]) -> DataFrame:
@@ -27,13 +26,3 @@ def merge_measures(frames: list[DataFrame], keys: list[str]) -> DataFrame:
 def attach_optional(panel: DataFrame, extra: DataFrame, keys: list[str]) -> DataFrame:
     """Left join: every panel row is kept, matching extra rows add their columns."""
     return panel.join(extra, keys, "left")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The count is one small job; beyond the limit the join falls back to a
-    shuffled (sort-merge) join, so nothing unbounded is ever broadcast.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

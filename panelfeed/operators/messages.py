@@ -7,14 +7,12 @@ whole message; a record without Energy or a readable Time is rejected alone.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelfeed.functions.messages import decode_utf8, json_kind, record_fields, record_texts
 from panelfeed.functions.text import decimal_to, fold_ascii_col
 from panelfeed.functions.timecols import parse_feed_time
-from panelfeed.operators.joins import broadcast_if_small
 
 MESSAGE_COLUMNS = ["message_id", "publish_time", "zone", "payload"]
 
@@ -85,16 +83,9 @@ def conform_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def fold_record_text(records: DataFrame) -> DataFrame:
     """Energy and Renovable transliterated to ASCII (NFC first); other characters kept.
 
-    Each distinct text is folded once (the NFC step is a Python helper) and
-    joined back as a size-checked broadcast; NULL stays NULL.
+    NULL stays NULL, and ASCII text passes through the NFC helper untouched.
     """
-    out = records
-    for col in ("Energy", "Renovable"):
-        texts = records.select(F.col(col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-        folded = texts.withColumn("_folded", fold_ascii_col("_text")).persist(StorageLevel.MEMORY_AND_DISK)
-        out = (out.join(broadcast_if_small(folded), out[col].eqNullSafe(F.col("_text")), "left")
-               .withColumn(col, F.col("_folded")).drop("_text", "_folded"))
-    return out
+    return records.withColumns({col: fold_ascii_col(col) for col in ("Energy", "Renovable")})
 
 
 FEED_TABLE_COLUMNS = ["message_id", "pos", "Energy", "Value", "Renovable", "Time"]

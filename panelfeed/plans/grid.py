@@ -10,13 +10,13 @@ national zone never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import calendar
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfeed.functions.text import loose_key
 from panelfeed.functions.timecols import utc_date, utc_wall, whole_seconds_between
-from panelfeed.operators.joins import broadcast_if_small
 from panelfeed.operators.readings import READING_COLUMNS, latest_versions, meter_deltas, series_keys
 from panelfeed.session import checkpoint_root, path_exists, work_dir
 from panelfeed.sinks import overwrite_table
@@ -48,16 +48,13 @@ def period_delta_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_generation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Generation per zone, technology key and poll hour, summed over meters.
 
-    The technology key (a Python Unicode helper) is computed once per distinct
-    written name and joined to the deltas as a size-checked broadcast, so the
-    helper never sees the readings and the sum is one map-side combined
-    aggregation.
+    Deltas are summed by the name as written first, so the technology key (a
+    Python Unicode helper) is computed on the few summed rows only.
     """
-    readings = _readings(spark, base_dir)
-    keys = broadcast_if_small(series_keys(readings).persist(StorageLevel.MEMORY_AND_DISK))
-    d = meter_deltas(readings).join(keys, "series")
-    return d.groupBy("zone", "series_key", "poll_time").agg(
+    written = meter_deltas(_readings(spark, base_dir)).groupBy("zone", "series", "poll_time").agg(
         F.sum("delta").alias("energy"), F.count(F.lit(1)).alias("meters"))
+    return written.groupBy("zone", loose_key("series").alias("series_key"), "poll_time").agg(
+        F.sum("energy").alias("energy"), F.sum("meters").alias("meters"))
 
 
 def daily_generation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,14 +149,11 @@ def approx_delta_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
 
     Sketches merge map-side per technology key; the key of each raw text
     comes from a join with the table of distinct texts, read from a
-    one-column scan of the readings rather than from the delta pipeline and
-    broadcast after a size check, so the deltas are never shuffled by the
-    few (skewed) technology keys.
+    one-column scan of the readings rather than from the delta pipeline.
     """
     readings = _readings(spark, base_dir)
     d = meter_deltas(readings).where(F.col("delta").isNotNull())
-    keys = broadcast_if_small(series_keys(readings).persist(StorageLevel.MEMORY_AND_DISK))
-    keyed = d.select("series", "delta").join(keys, "series")
+    keyed = d.select("series", "delta").join(series_keys(readings), "series")
     q = keyed.groupBy("series_key").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("delta", [0.5, 0.9, 0.99], accuracy).alias("p"))
@@ -226,7 +220,10 @@ def merge_readings(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     schedule = readings.groupBy("arrival_day").agg(
         F.array_sort(F.collect_set(utc_date("poll_time"))).alias("dates")).orderBy("arrival_day").collect()
     for day, dates in schedule:
-        merge_arrivals(spark, readings.where(F.col("arrival_day") == F.lit(day)), table, list(dates))
+        start = calendar.timegm(day.timetuple())
+        arrived = (F.col("received_at") >= F.timestamp_seconds(F.lit(start))) & (
+            F.col("received_at") < F.timestamp_seconds(F.lit(start + 86_400)))
+        merge_arrivals(spark, readings.where(arrived), table, list(dates))
     return spark.read.parquet(table).select(*READING_COLUMNS)
 
 

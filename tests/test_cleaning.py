@@ -23,19 +23,3 @@ def test_cast_columns_keeps_place_and_renames(spark):
     out = cast_columns(df, {"a": "A", "b": "B"})
     assert out.columns == ["k", "A", "B"]
     assert [tuple(r) for r in out.collect()] == [("c", 12.5, None), ("d", 7.0, None)]
-
-
-def test_broadcast_only_under_the_row_limit(spark):
-    from panelfeed.operators.joins import broadcast_if_small
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(10).withColumnRenamed("id", "k")
-        hinted = big.join(broadcast_if_small(small, max_rows=100), "k")
-        plain = big.join(broadcast_if_small(small, max_rows=5), "k")
-        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
-        assert hinted.count() == plain.count() == 10
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
