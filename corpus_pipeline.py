@@ -20,8 +20,9 @@ from panelfeed.sources.tables import read_table
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Hand whole texts to Python 1,000 at a time, so long ones do not fill an executor's memory."""
+    """Hand whole texts to Python 1,000 or 16 MB at a time, so long ones do not fill an executor's memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

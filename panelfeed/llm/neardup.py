@@ -26,6 +26,8 @@ BRANCHES = (2, 1, 1)
 TOKENS = 64
 SMALL_NODE = 2048
 DEEPEST = 8
+#: Shingles compared at a time within a part.
+SLICE = 1 << 20
 PLACES = np.random.default_rng(11).integers(1, 2**63, max(TOKENS, WIDTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Share of equal minwise tokens from which a pair is compared in full; a pair at 0.75 falls below in 1 of 100,000 cases.
 LIKELY = 0.5
@@ -125,22 +127,36 @@ def likely_parts(node: pd.DataFrame) -> list[tuple]:
     return found
 
 
-def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all pairwise intersections; shingles of one set alone are left out of the product."""
+def _add_shared(shared: np.ndarray, sets: list[np.ndarray]) -> None:
+    """Add the sizes of all pairwise intersections to ``shared``; shingles of one set alone are left out of the product."""
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    often = np.bincount(column) > 1
+    often = np.bincount(column, minlength=1) > 1
     place = np.cumsum(often) - 1
     keep = often[column]
     row, column = row[keep], place[column[keep]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    shared, wide = np.zeros((len(sets), len(sets)), np.float32), 2048
+    wide = 2048
     for low in range(0, int(often.sum()), wide):
         a, b = np.searchsorted(column, [low, low + wide])
         block = np.zeros((len(sets), wide), np.float32)
         block[row[a:b], column[a:b] - low] = 1
         shared += block @ block.T
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all pairwise intersections of sorted sets.
+
+    They are added up over slices of the hash range, about SLICE shingles at a
+    time, so long texts need no more memory than their own sets.
+    """
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    slices = 1 + sum(map(len, sets)) // SLICE
+    edges = np.array([i * 2**64 // slices for i in range(1, slices)], np.uint64)
+    cuts = [[0, *np.searchsorted(own, edges), len(own)] for own in sets]
+    for i in range(slices):
+        _add_shared(shared, [own[cut[i] : cut[i + 1]] for own, cut in zip(sets, cuts)])
     return shared
 
 
