@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfeed.session import default_state_partitions, path_exists, shuffle_partitions, work_dir
-from panelfeed.streaming.readings import stream_deltas, upsert_by_date, validate_batch
+from panelfeed.streaming.readings import running_totals, stream_deltas, validate_batch
 from panelfeed.streaming.sources import read_table_stream
 
 
@@ -29,18 +29,12 @@ def stream_delta(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return spark.read.parquet(f"{root}/deltas").select("meter_id", "poll_time", "reading", "delta")
 
 
-def run_zone_generation(readings: DataFrame, root: str, available_now: bool = True, delay: str = "96 hours"):
-    """Running generation per zone and poll hour, upserted into a result table after every batch.
-
-    Update mode with a watermark ``delay`` on poll_time: the aggregation keeps
-    state only for hours that can still change, and each batch replaces the
-    rows of the hours it changed.
-    """
-    deltas = stream_deltas(readings).withWatermark("poll_time", delay)
-    totals = deltas.groupBy("zone", "poll_time").agg(
-        F.sum("delta").alias("energy"), F.count(F.lit(1)).alias("meters"))
-    w = (totals.writeStream.outputMode("update")
-         .foreachBatch(upsert_by_date(f"{root}/result", ["zone", "poll_time"], "poll_time"))
+def run_zone_generation(readings: DataFrame, root: str, available_now: bool = True):
+    """Running generation per zone and poll hour, brought up to date in a result table after every batch."""
+    kept = stream_deltas(readings).select("zone", "poll_time", F.col("delta").alias("energy"),
+                                          F.lit(1).cast("bigint").alias("meters"))
+    w = (kept.writeStream
+         .foreachBatch(running_totals(f"{root}/result", ["zone", "poll_time"], "poll_time", ["energy", "meters"]))
          .option("checkpointLocation", f"{root}/checkpoint"))
     w = w.trigger(availableNow=True) if available_now else w
     with shuffle_partitions(readings.sparkSession, default_state_partitions(readings.sparkSession)):

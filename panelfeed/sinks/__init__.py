@@ -65,6 +65,11 @@ def overwrite_table(df: DataFrame, path: str, table: str | None = None, fmt: str
         writer.save(path)
 
 
+def replace_target(df: DataFrame, target: str, fmt: str, **options) -> None:
+    """Replace a warehouse table through a connector, which gets ``target`` as its ``table`` and all options as given."""
+    df.write.format(fmt).mode("overwrite").options(**options).option("table", target).save()
+
+
 def ensure_table(spark: SparkSession, table: str, schema: StructType, path: str,
                  partition_by: list[str] | None = None) -> None:
     """Create the typed table if it is missing; an existing table is left alone."""

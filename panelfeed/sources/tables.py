@@ -40,6 +40,10 @@ TABLE_SCHEMAS = {
     "api_responses": _struct(("response_id", LongType()), ("zone", S), ("poll_end", TS), ("window", S),
                              ("start_date", S), ("end_date", S), ("time_trunc", S), ("fetched_at", TS),
                              ("status", IntegerType()), ("body", S)),
+    "recorded_responses": _struct(("response_id", LongType()), ("url", S), ("zone", S), ("window_end", TS),
+                                  ("fetched_at", TS), ("status", IntegerType()), ("body", S)),
+    "sent_messages": _struct(("message_id", LongType()), ("zone", S), ("poll_end", TS), ("publish_time", TS),
+                             ("payload", BinaryType())),
     "feed_messages": _struct(("message_id", S), ("publish_time", TS), ("zone", S), ("payload", BinaryType())),
     "landed_files": _struct(("path", S), ("name", S), ("modified", TS), ("length", LongType()),
                             ("content", BinaryType())),

@@ -1,104 +1,85 @@
 """The hourly delta feed run continuously on arriving API documents.
 
-Documents arrive in ``fetched_at`` order. Each micro-batch appends its usable
-documents to a documents table (partitions ``batch_id`` and UTC poll date,
-so each batch reads only the dates near its cutoff), then publishes the
-polls that are final: those whose ``poll_end`` lies after the previous
-cutoff and at or before the new one, the largest ``fetched_at`` seen so far
-minus ``delay``. A progress table records each batch's cutoff, so a poll is
-published exactly once: a batch replayed after a failure overwrites its own
-partitions, and later batches start after the recorded cutoff. A document
-arriving after its poll was published is late and ignored. When a bounded
-run ends, :func:`flush` publishes the polls still open.
+Each micro-batch stores its usable documents, works out the records of the
+polls they belong to from all documents stored so far, and publishes a message
+for every poll that has none yet or whose records changed. So a document counts
+however late it arrives, and the last message of a poll holds its final
+records. Documents and messages are partitioned by UTC poll date and batch: a
+batch reads only the dates it touches, and one replayed after a failure
+replaces its own rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfeed.functions.timecols import utc_date
-from panelfeed.operators.documents import encode_messages, poll_documents, poll_records, usable_documents
-from panelfeed.session import path_exists
-
+from panelfeed.operators.documents import (
+    RECORD_FIELDS,
+    encode_messages,
+    poll_documents,
+    poll_records,
+    usable_documents,
+)
+
+DOC_SCHEMA = ("response_id bigint, zone string, poll_end timestamp, window string, fetched_at timestamp, status int, "
+              "body string, poll_date string, batch_id bigint")
+MESSAGE_SCHEMA = ("zone string, poll_end timestamp, value binary, rows array<struct<pos: int, Energy: string, "
+                  "Value: double, Renovable: string, Time: string>>, poll_date string, batch_id bigint")
 DOC_COLUMNS = ["response_id", "zone", "poll_end", "window", "fetched_at", "status", "body"]
 
 
-
-def _write_partition(df: DataFrame, path: str, batch_id: int, *extra: str) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *extra).parquet(path))
+def _join_same(df: DataFrame, other: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Semi or anti join on ``columns``, NULL being equal to NULL."""
+    other = other.select(*[F.col(c).alias(f"other_{c}") for c in columns])
+    return df.join(other, reduce(and_, [F.col(c).eqNullSafe(F.col(f"other_{c}")) for c in columns]), how)
 
 
 class FeedPublisher:
-    """Folders of one continuous delta feed: documents, messages, progress and checkpoint."""
+    """Folders of one continuous delta feed: documents, messages and checkpoint."""
 
-    def __init__(self, root: str, delay_seconds: int = 3600):
+    def __init__(self, root: str):
         self.docs = f"{root}/documents"
         self.messages = f"{root}/messages"
-        self.progress = f"{root}/progress"
         self.checkpoint = f"{root}/checkpoint"
-        self.delay_seconds = delay_seconds
 
-    def _previous(self, spark: SparkSession, batch_id: int):
-        """(cutoff, max fetched_at) recorded by earlier batches, or (None, None)."""
-        if not path_exists(spark, self.progress):
-            return None, None
-        row = (spark.read.parquet(self.progress).where(F.col("batch_id") != batch_id)
-               .agg(F.max("cutoff"), F.max("max_fetched")).first())
-        return row[0], row[1]
-
-    def _publish(self, spark: SparkSession, batch_id: int, lower, upper) -> None:
-        docs = spark.read.parquet(self.docs).where(
-            (F.col("poll_end") <= F.lit(upper)) & (F.col("poll_date") <= utc_date(F.lit(upper))))
-        if lower is not None:
-            docs = docs.where((F.col("poll_end") > F.lit(lower)) & (F.col("poll_date") >= utc_date(F.lit(lower))))
-        packed = poll_records(poll_documents(docs.select(*DOC_COLUMNS)), "series", with_pos=True)
-        plain = packed.withColumn("rows", F.col("records")).withColumn("records", F.transform(
-            "records", lambda r: F.struct(*[r[f].alias(f) for f in ("Energy", "Value", "Renovable", "Time")])))
-        messages = encode_messages(plain).select("zone", "poll_end", "value", "rows")
-        _write_partition(messages, self.messages, batch_id)
+    def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
+        day = F.coalesce(utc_date("poll_end").cast("string"), F.lit("none"))
+        (df.withColumns({"poll_date": day, "batch_id": F.lit(batch_id).cast("bigint")}).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("poll_date", "batch_id").parquet(path))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` step: store the batch's documents, then publish the polls now final."""
+        """``foreachBatch`` step: store the batch's documents, then publish the polls that they change."""
         spark = batch.sparkSession
-        usable = usable_documents(batch).select(*DOC_COLUMNS)
-        _write_partition(usable.withColumn("poll_date", utc_date("poll_end")), self.docs, batch_id, "poll_date")
-        lower, seen = self._previous(spark, batch_id)
-        batch_max = usable.agg(F.max("fetched_at")).first()[0]
-        top = max([t for t in (seen, batch_max) if t is not None], default=None)
-        if top is None:
-            return
-        cutoff = spark.range(1).select(
-            (F.lit(top) - F.make_interval(secs=F.lit(self.delay_seconds))).alias("c")).first()[0]
-        if lower is not None and cutoff <= lower:
-            cutoff = lower
-        self._publish(spark, batch_id, lower, cutoff)
-        row = spark.createDataFrame([(cutoff, top)], "cutoff timestamp, max_fetched timestamp")
-        _write_partition(row, self.progress, batch_id)
-
-    def flush(self, spark: SparkSession) -> None:
-        """Publish every poll still open, as the last step of a bounded run."""
-        if not path_exists(spark, self.docs):
-            return
-        last = spark.read.parquet(self.progress).agg(F.max("batch_id")).first()[0] if path_exists(
-            spark, self.progress) else -1
-        flush_id = -(int(last) + 2)
-        lower, seen = self._previous(spark, flush_id)
-        upper = spark.read.parquet(self.docs).agg(F.max("poll_end")).first()[0]
-        if upper is None or (lower is not None and upper <= lower):
-            return
-        self._publish(spark, flush_id, lower, upper)
-        row = spark.createDataFrame([(upper, seen)], "cutoff timestamp, max_fetched timestamp")
-        _write_partition(row, self.progress, flush_id)
+        self._write(usable_documents(batch).select(*DOC_COLUMNS).withColumn("status", F.col("status").cast("int")),
+                    self.docs, batch_id)
+        self._write(spark.createDataFrame([], MESSAGE_SCHEMA), self.messages, batch_id)
+        docs = spark.read.schema(DOC_SCHEMA).parquet(self.docs)
+        touched = docs.where(F.col("batch_id") == batch_id).select("zone", "poll_end", "poll_date").distinct()
+        dates = [r[0] for r in touched.select("poll_date").distinct().collect()]
+        docs = docs.where(F.col("poll_date").isin(dates))
+        docs = _join_same(docs, touched, ["zone", "poll_end"], "left_semi")
+        packed = poll_records(poll_documents(docs), "series", with_pos=True).withColumnRenamed("records", "rows")
+        found = encode_messages(packed.withColumn("records", F.transform(
+            "rows", lambda r: F.struct(*[r[f].alias(f) for f in RECORD_FIELDS])))).drop("records")
+        earlier = spark.read.schema(MESSAGE_SCHEMA).parquet(self.messages).where(
+            F.col("poll_date").isin(dates) & (F.col("batch_id") < batch_id))
+        last = earlier.groupBy("zone", "poll_end").agg(F.max_by("value", "batch_id").alias("value"))
+        changed = _join_same(found, last, ["zone", "poll_end", "value"], "left_anti")
+        self._write(changed.select("zone", "poll_end", "value", "rows"), self.messages, batch_id)
 
     def start(self, documents: DataFrame, available_now: bool = True):
-        """Start the stream of API rows (in ``fetched_at`` order) into this feed."""
+        """Start the stream of API rows into this feed."""
         w = documents.writeStream.foreachBatch(self.on_batch).option("checkpointLocation", self.checkpoint)
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
         return w.start()
 
     def published_rows(self, spark: SparkSession) -> DataFrame:
-        """Flat records of every published message."""
-        m = spark.read.parquet(self.messages)
-        return m.select("zone", "poll_end", F.inline("rows"))
+        """Flat records of the last message of every poll."""
+        last = (spark.read.schema(MESSAGE_SCHEMA).parquet(self.messages).groupBy("zone", "poll_end")
+                .agg(F.max_by("rows", "batch_id").alias("rows")))
+        return last.select("zone", "poll_end", F.inline("rows"))

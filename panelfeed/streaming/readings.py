@@ -10,8 +10,6 @@ small row per meter and survives restarts through the checkpoint.
 from __future__ import annotations
 
 import sys
-from functools import reduce
-from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -22,7 +20,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from panelfeed.functions.timecols import utc_date
-from panelfeed.session import checkpoint_root, path_exists
 
 STATE_SCHEMA = StructType([StructField("last_poll_us", LongType()), StructField("last_reading", DoubleType())])
 DELTA_SCHEMA = StructType([
@@ -90,30 +87,25 @@ def validate_batch(batch: DataFrame, batch_id: int, clean: str, quarantine: str)
 
 
 
+def running_totals(path: str, keys: list[str], time_col: str, values: list[str]):
+    """``foreachBatch`` function: keep the sums of ``values`` per ``keys`` in a result table partitioned by UTC date.
 
-def upsert_by_date(path: str, keys: list[str], time_col: str):
-    """``foreachBatch`` function: replace the rows of ``keys`` in a result table partitioned by UTC date.
-
-    Each update-mode batch carries the new values of the groups it changed.
-    Only the dates it touches are read, merged (new rows win) and rewritten;
-    lineage is cut with ``checkpoint`` before those partitions are replaced,
-    so a replayed batch gives the same table.
+    Each batch stores its own sums, then the dates it touches are summed anew
+    over all batches. Nothing is too late to count, a NULL key is a key like
+    any other, and a replayed batch replaces its own sums.
     """
+    parts = f"{path}-parts"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checkpoint_root(spark)
-        fresh = batch.withColumn("result_date", utc_date(time_col))
-        dates = [r[0] for r in fresh.select("result_date").distinct().collect()]
-        if not dates:
-            return
-        merged = fresh
-        if path_exists(spark, path):
-            old = spark.read.parquet(path).where(F.col("result_date").isin(dates))
-            renewed = fresh.select(*[F.col(k).alias(f"new_{k}") for k in keys])
-            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys])
-            merged = old.join(renewed, same, "left_anti").unionByName(fresh)
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("result_date")
+        own = batch.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]).withColumns(
+            {"result_date": utc_date(time_col), "batch_id": F.lit(batch_id).cast("bigint")})
+        (own.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("result_date", "batch_id").parquet(parts))
+        stored = own.sparkSession.read.schema(own.schema).parquet(parts)
+        dates = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("result_date").distinct().collect()]
+        totals = stored.where(F.col("result_date").isin(dates)).groupBy("result_date", *keys).agg(
+            *[F.sum(v).alias(v) for v in values])
+        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("result_date")
          .parquet(path))
     return write
 

@@ -13,7 +13,7 @@ from panelfeed.plans import feed_stream
 from panelfeed.session import work_dir
 from panelfeed.sources.tables import TABLE_SCHEMAS
 from panelfeed.streaming import feed as S
-from panelfeed.streaming.readings import upsert_by_date
+from panelfeed.streaming.readings import running_totals
 from panelfeed.streaming.sources import read_table_stream
 
 
@@ -63,11 +63,16 @@ def test_late_messages_of_a_folder_table_are_loaded_once(spark):
     archive = S.read_archive(spark, sinks.archive)
     assert archive.count() == 4 and archive.first().Energy == "Wind,\nnew"
     assert feed_stream.ingest_feed(spark, base).count() == 4
+    stream = read_table_stream(spark, base, "feed_messages", max_files=1)
+    S.append_table(stream, f"{base}/table", f"{base}/table-checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{base}/table").count() == 4
+    feed_stream.run_renewable_share(stream, f"{base}/share").awaitTermination()
+    assert spark.read.parquet(f"{base}/share/result").agg(F.sum("total")).first()[0] == 6.0
 
 
 def test_running_totals_keep_one_row_for_a_null_zone(spark):
     path = work_dir(spark, "totals")
-    write = upsert_by_date(path, ["zone", "hour"], "hour")
+    write = running_totals(path, ["zone", "hour"], "hour", ["total"])
     for batch, total in enumerate((1.0, 2.0)):
         write(spark.createDataFrame([(None, dt.datetime(2024, 1, 1), total)], "zone string, hour timestamp, total double"), batch)
-    assert [r.total for r in spark.read.parquet(path).collect()] == [2.0]
+    assert [r.total for r in spark.read.parquet(path).collect()] == [3.0]
