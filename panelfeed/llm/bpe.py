@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 #: How byte-level tokenizers split a text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 400_000
+#: Fewer words than this are merged one by one: an array pass over so few rows costs more than plain Python.
+TOGETHER = 24
 
 
 def byte_letters() -> dict[str, int]:
@@ -53,6 +55,7 @@ class BytePairCodec:
         order = np.argsort(keys)
         self.pair_keys, self.pair_ranks, self.merged = keys[order], order, merged
         self.never = len(pairs)
+        self.rank_of = dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist()))
         self.words = regex.compile(WORDS)
         self.specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.known: dict[str | int, bytes] = {i: np.uint32(i).tobytes() for i in self.special.values()}
@@ -94,6 +97,40 @@ class BytePairCodec:
             live = live[tree[-1][live, 0] < self.never * width]
         return [row[row >= 0] for row in ids]
 
+    def merge_one(self, word: bytes) -> np.ndarray:
+        """Ids of one word by the same tree; an update stops at the first parent that keeps its value."""
+        width = 1 << max(1, (len(word) - 1).bit_length())
+        found = np.full(width + 1, -1, np.int64)
+        found[: len(word)] = self.byte_ids[np.frombuffer(word, np.uint8)]
+        levels = [self.ranks(found[:-1], found[1:]) * width + np.arange(width)]
+        while len(levels[-1]) > 1:
+            levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+        tree = memoryview(np.concatenate([levels[-1], *levels[::-1]]))
+        ids, merged = memoryview(found), memoryview(self.merged)
+        after, before = memoryview(np.arange(1, width + 2)), memoryview(np.arange(-1, width))
+        rank_of, never = self.rank_of, self.never
+
+        def rank(at: int, following: int) -> None:
+            left, right = ids[at], ids[following]
+            value = (rank_of.get(left << 32 | right, never) if left >= 0 and right >= 0 else never) * width + at
+            node = at + width
+            while node and tree[node] != value:
+                tree[node] = value
+                value = min(value, tree[node ^ 1]) if node > 1 else value
+                node >>= 1
+
+        while (best := tree[1]) < never * width:
+            at = best % width
+            gone = after[at]
+            right = after[gone]
+            ids[at], ids[gone] = merged[best // width], -1
+            after[at], before[right] = right, at
+            rank(gone, width)
+            rank(at, right)
+            if before[at] >= 0:
+                rank(before[at], at)
+        return found[found >= 0]
+
     def learn_words(self, words: set[str]) -> None:
         """Merge words not met before and remember their ids."""
         groups: dict[int, list[str]] = {}
@@ -103,7 +140,8 @@ class BytePairCodec:
             step = max(1, (1 << 19) >> size)
             for low in range(0, len(own), step):
                 part = own[low : low + step]
-                for word, ids in zip(part, self.merge([w.encode() for w in part])):
+                raw = [w.encode() for w in part]
+                for word, ids in zip(part, self.merge(raw) if len(raw) >= TOGETHER else map(self.merge_one, raw)):
                     self.known[word] = ids.astype(np.uint32).tobytes()
 
     def split(self, text: str | None) -> list[str | int]:

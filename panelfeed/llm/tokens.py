@@ -7,6 +7,7 @@ from functools import cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 from panelfeed.llm.bpe import WORDS, byte_letters
 
@@ -22,9 +23,21 @@ def fast_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def patient_encoder(path: str) -> Tokenizer:
+    """A slower encoder for the same file, without a limit on the length of a run of white space."""
+    encoder = Tokenizer.from_file(path)
+    encoder.no_truncation()
+    encoder.no_padding()
+    return encoder
+
+
 def token_ids(encoder: tiktoken.Encoding, text: str | None, end: int | None = None) -> np.ndarray:
     """Ids of a text (NULL counts as empty), followed by ``end`` if given."""
-    ids = encoder.encode(text, allowed_special="all") if text else []
+    try:
+        ids = encoder.encode(text, allowed_special="all") if text else []
+    except ValueError:  # its pattern gives up on white space of a million characters or so
+        ids = patient_encoder(encoder.name).encode(text, add_special_tokens=False).ids
     if end is not None:
         ids.append(end)
     return np.array(ids, np.uint32)

@@ -31,6 +31,21 @@ def test_codec_equals_library(spark):
         assert own.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_very_long_words():
+    """A single word of any length, and white space too long for the quicker encoder."""
+    library, own, fast = Tokenizer.from_file(tokenizer_file()), codec(tokenizer_file()), fast_encoder(tokenizer_file())
+    letters = np.random.default_rng(2).integers(97, 107, 60_000).astype(np.uint8).tobytes().decode()
+    for text in (letters, "a" * 40_001, " " * 2_000_000 + "x"):
+        want = library.encode(text, add_special_tokens=False).ids
+        assert own.encode([text])[0].tolist() == want == token_ids(fast, text).tolist()
+
+
+def test_words_merge_alike_alone_and_together():
+    own = codec(tokenizer_file())
+    words = [w.encode() for w in ("a", "ab", "tokenization", "ééé", "x" * 33, "😀😀")]
+    assert [own.merge_one(w).tolist() for w in words] == [i.tolist() for i in own.merge(words)]
+
+
 def test_encoded_table(spark):
     rows = encode_texts(table(spark, ODD), tokenizer_file()).collect()
     assert [r.decoded for r in sorted(rows, key=lambda r: r.doc_id)] == [t or "" for t in ODD]
