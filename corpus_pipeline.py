@@ -14,7 +14,7 @@ from panelfeed.llm.jobs import packed_pieces
 from panelfeed.llm.language import UNKNOWN, learn_profiles, predict_languages
 from panelfeed.llm.neardup import near_duplicates
 from panelfeed.llm.quality import learn_quality, score_quality
-from panelfeed.llm.secrets import mask_spans, scan_versions
+from panelfeed.llm.secrets import blob_id, mask_spans, scan_versions
 from panelfeed.session import work_dir
 from panelfeed.sources.tables import read_table
 
@@ -40,18 +40,26 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-equal texts."""
+    """Keep the document with the smallest doc_id of each group of near-equal texts.
+
+    Repeated rows of one document are one row afterwards. Different texts under one doc_id stay or go
+    together, and a document without a doc_id stays.
+    """
     bound_batches(spark)
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    found = near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    return docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns).dropDuplicates(
+        ["doc_id", "text"])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace the secrets in each text by a mark; ``n_chars`` follows the new text."""
-    found = scan_versions(docs, work_dir(spark, "ledger")).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    masked = docs.join(found, "doc_id", "left").withColumn(
-        "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(mask_spans(F.col("text"), F.col("spans"))))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    found = scan_versions(docs, work_dir(spark, "ledger")).where(F.size("spans") > 0).distinct()
+    own, spans = F.col("docs.text"), F.col("found.spans")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")) & (blob_id(own) == F.col("found.blob_id"))
+    text = F.when(spans.isNull(), own).otherwise(mask_spans(own, spans))
+    changed = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return docs.alias("docs").join(found.alias("found"), same, "left").select(
+        *[changed.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

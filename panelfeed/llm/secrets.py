@@ -85,7 +85,7 @@ def read_ledger(spark: SparkSession, ledger_dir: str, version: str = RULES_VERSI
 
 def scan_versions(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES,
                   version: str = RULES_VERSION) -> DataFrame:
-    """Scan the texts that the ledger lacks and return doc_id and spans for every row of ``docs``.
+    """Scan the texts that the ledger lacks and return doc_id, blob_id and spans for every row of ``docs``.
 
     Spans are in code points, end exclusive, by start, then by the order of the
     rules; the matches of a rule are its leftmost ones that do not overlap.
@@ -105,7 +105,7 @@ def scan_versions(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RU
     scanned.withColumn("rules", F.lit(version)).write.mode("append").partitionBy("rules").parquet(ledger_dir)
     hits = read_ledger(spark, ledger_dir, version).where(F.size("spans") > 0)
     return (docs.select("doc_id", blob_id(F.col("text")).alias("blob_id")).join(hits, "blob_id", "left")
-            .select("doc_id", F.coalesce("spans", empty).alias("spans")))
+            .select("doc_id", "blob_id", F.coalesce("spans", empty).alias("spans")))
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
