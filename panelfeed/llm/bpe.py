@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 #: How byte-level tokenizers split a text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 400_000
-#: Fewer words than this are merged one by one: an array pass over so few rows costs more than plain Python.
-TOGETHER = 24
+#: Words of so many bytes are merged one by one: few are as long, and an array pass over few rows costs more than plain Python.
+LONG = 128
 
 
 def byte_letters() -> dict[str, int]:
@@ -141,7 +141,7 @@ class BytePairCodec:
             for low in range(0, len(own), step):
                 part = own[low : low + step]
                 raw = [w.encode() for w in part]
-                for word, ids in zip(part, self.merge(raw) if len(raw) >= TOGETHER else map(self.merge_one, raw)):
+                for word, ids in zip(part, map(self.merge_one, raw) if 1 << size > LONG else self.merge(raw)):
                     self.known[word] = ids.astype(np.uint32).tobytes()
 
     def split(self, text: str | None) -> list[str | int]:
