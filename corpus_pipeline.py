@@ -42,13 +42,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-equal texts.
 
-    Repeated rows of one document are one row afterwards. Different texts under one doc_id stay or go
-    together, and a document without a doc_id stays.
+    Repeated rows of one document are one row afterwards; only those rows are shuffled with their texts.
+    Different texts under one doc_id stay or go together, and rows without a doc_id stay.
     """
     bound_batches(spark)
-    found = near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    return docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns).dropDuplicates(
-        ["doc_id", "text"])
+    found = (near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id")
+             .agg(F.max("kept").alias("kept"), F.count("*").alias("times")))
+    marked = written(found.where("NOT kept OR times > 1"), "marked")
+    once = docs.join(marked.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.join(marked.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
