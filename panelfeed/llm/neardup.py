@@ -3,8 +3,10 @@
 Each distinct set of shingles is one member. Independent trees branch the
 members by selected minwise tokens: members that share a token of a tree's
 first level share a node; nodes with few members are compared exhaustively,
-larger ones branch again by further tokens. A pair at the threshold misses the
-first level of all eight trees once in 65,000 cases, a closer pair less often. Every link is confirmed on the full sets.
+larger ones branch again by two further tokens, or are compared in blocks if
+their members are too alike to split. A pair at 0.75 shares no compared node of
+all eight trees in fewer than 1 of 1000 cases, however many levels branch; a closer
+pair is missed less often. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from panelfeed.llm.textbytes import mix, text_words
 
 WIDTH = 5
 TREES = 8
-#: Further tokens by which a large node branches, level by level: 4 for every 3, so a pair at 0.75 keeps its chance
-#: from level to level, while groups of closer texts hardly multiply.
-BRANCHES = (2, 1, 1)
+#: Further tokens by which a large node branches. With two, 8 of 9 pairs at 0.75 still meet after any number of levels.
+BRANCHES = 2
+#: Members by which the likeness within a large node is estimated.
+SAMPLE = 64
 TOKENS = 64
 SMALL_NODE = 2048
 DEEPEST = 8
@@ -186,12 +189,31 @@ def token(place: Column) -> Column:
     return F.substring(F.col("tokens"), 1, 4 * TOKENS).substr(place * 4 + 1, F.lit(4))
 
 
+def alike_nodes(large: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes whose members share so many tokens that branching would leave more pairs to compare, not fewer."""
+    some = large.where(F.pmod(F.xxhash64("node", "member"), F.col("size")) < SAMPLE).join(members, "member")
+    places = F.explode(F.sequence(F.lit(0), F.lit(TOKENS - 1)))
+    equal = (some.select("node", "tokens", places.alias("place")).groupBy("node", "place", token(F.col("place")).alias("token"))
+             .agg(F.count("*").alias("times")))
+    sums = equal.groupBy("node").agg(
+        F.sum(F.col("times") * (F.col("times") - 1)).alias("same"), (F.sum("times") / TOKENS).alias("taken"))
+    return sums.where(BRANCHES * F.col("same") >= TOKENS * F.col("taken") * (F.col("taken") - 1)).select("node")
+
+
+def paired_blocks(large: DataFrame) -> DataFrame:
+    """Cut large nodes into blocks; each pair of blocks is a node, so every pair of members still meets."""
+    blocks = F.ceil(F.col("size") * 2 / SMALL_NODE).cast("int")
+    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (large.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", other)
+            .select("member", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node")))
+
+
 def small_nodes(members: DataFrame) -> DataFrame:
     """Branch the members until every node is small; gives node and member, for nodes of two members or more.
 
-    Nodes still large at the last level hold members that share a token at
-    every level. They are cut into blocks, and each pair of blocks is a node,
-    so their pairs are compared as well.
+    Large nodes of members that are too alike to split, and those still large at
+    the last level, are compared in pairs of blocks.
     """
     first = F.explode(F.array(*[F.xxhash64(F.lit(i), token(F.lit(i))) for i in range(TREES)]))
     live, done = members.select("member", first.alias("node")), None
@@ -204,16 +226,13 @@ def small_nodes(members: DataFrame) -> DataFrame:
         if large.isEmpty():
             return done
         if level < DEEPEST:
-            branch = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES[level % len(BRANCHES)])))
+            alike = written(alike_nodes(large, members), "alike")
+            done = done.unionByName(paired_blocks(large.join(alike, "node", "left_semi")))
+            branch = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))
             place = F.pmod(F.xxhash64("node", "branch"), F.lit(TOKENS)).cast("int")
-            live = (large.select("member", "node", branch.alias("branch")).join(members, "member")
-                    .select("member", F.xxhash64("node", "branch", token(place)).alias("node")).distinct())
-    blocks = F.ceil(F.col("size") * 2 / SMALL_NODE).cast("int")
-    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    grid = (large.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", other)
-            .select("member", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node")))
-    return done.unionByName(grid)
+            live = (large.join(alike, "node", "left_anti").select("member", "node", branch.alias("branch"))
+                    .join(members, "member").select("member", F.xxhash64("node", "branch", token(place)).alias("node")))
+    return done.unionByName(paired_blocks(large))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
