@@ -19,6 +19,11 @@ from panelfeed.session import work_dir
 from panelfeed.sources.tables import read_table
 
 
+#: Least language score of a kept document. Held-out documents of learned languages score above 0.4, texts in other
+#: scripts 0, or less than this with a few words of a learned language among them.
+LEAST_LANGUAGE_SCORE = 0.25
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Hand whole texts to Python 1,000 or 16 MB at a time, so long ones do not fill an executor's memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
@@ -26,10 +31,11 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Reject documents without a language (no letter in them); ``lang`` becomes the predicted one."""
+    """Reject documents without a letter or like no learned language; ``lang`` becomes the predicted one."""
     bound_batches(spark)
     found = predict_languages(docs, learn_profiles(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("language_score") >= LEAST_LANGUAGE_SCORE)
+    return found.where(known).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

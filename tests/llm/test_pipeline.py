@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from corpus_pipeline import STAGES, keep_one_of_near_duplicates, mask_secrets
+from corpus_pipeline import STAGES, keep_known_languages, keep_one_of_near_duplicates, mask_secrets
 from panelfeed.llm.secrets import MASK
 from tests.conftest import data_dir
 
@@ -19,6 +19,15 @@ def odd_documents(spark, rows):
     return spark.createDataFrame([(i, text, None, None, None, *"abcde") for i, text in rows], COLUMNS)
 
 
+def test_language_stage_rejects_scripts_that_were_not_learned(spark):
+    """The texts in other scripts are made up for the test."""
+    stored = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    odd = odd_documents(spark, [(-1, "Это просто текст о погоде и о людях"), (-2, "这是一个 Python 中文文本"), (-3, PROSE)])
+    kept = keep_known_languages(spark, stored.unionByName(odd, allowMissingColumns=True), data_dir("sf0.001"))
+    assert [r.doc_id for r in kept.where("doc_id < 0").collect()] == [-3]
+    assert kept.where("doc_id >= 0").count() == stored.count()
+
+
 def test_near_duplicate_stage_keeps_one_row_of_each_group(spark):
     rows = [(4, PROSE), (4, PROSE), (2, PROSE + " end"), (9, "something else"), (9, "something else"), (7, None), (8, ""),
             (None, "a text without a name"), (11, PROSE), (11, "another text of the same document")]
