@@ -111,14 +111,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Cla
 
     At most about ``sample`` labels, chosen by a hash of their doc_id, are used; that bound
     is why they may be broadcast to the scan of the texts and trained on the
-    driver. NULL labels and unlabelled documents take no part. Without any
+    driver. Of several texts under one doc_id the first in order is used. NULL
+    labels and unlabelled documents take no part. Without any
     label the classifier answers 1 for every text.
     """
     labels = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     share = min(1.0, sample / max(labels.count(), 1))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = sorted(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect(),
-                  key=lambda r: (r["doc_id"], r["text"] or ""))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.max("quality").alias("quality"))
+    rows = sorted(texts.collect(), key=lambda r: r["doc_id"])
     if not rows:
         return Classifier([1], np.zeros((1, BUCKETS), np.float32), np.zeros(1, np.float32))
     return train([r["text"] for r in rows], [r["quality"] for r in rows])
