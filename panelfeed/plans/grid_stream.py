@@ -7,16 +7,28 @@ from pyspark.sql import functions as F
 
 from panelfeed.session import default_state_partitions, path_exists, shuffle_partitions, work_dir
 from panelfeed.streaming.readings import running_totals, stream_deltas, validate_batch
-from panelfeed.streaming.sources import read_table_stream
+from panelfeed.sources.tables import read_table
+from panelfeed.streaming.sources import read_table_stream, replay_in_order
+
+#: How long a continuous stream waits for readings that arrived earlier.
+LIVE_WAIT = "1 hour"
 
 
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table_stream(spark, base_dir, "grid_readings")
 
 
-def run_stream_delta(readings: DataFrame, root: str, available_now: bool = True):
-    """Append per-meter stream deltas to a Parquet table under a checkpoint; returns the query."""
-    w = stream_deltas(readings).writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
+def _replay(spark: SparkSession, base_dir: str, root: str, start) -> None:
+    """Run ``start(readings, root)`` over the stored readings in order of arrival."""
+    replay_in_order(read_table(spark, base_dir, "grid_readings"), "received_at", f"{root}/replay", lambda r: start(r, root))
+
+
+def run_stream_delta(readings: DataFrame, root: str, available_now: bool = True, wait: str | None = None):
+    """Append per-meter stream deltas to a Parquet table under a checkpoint; returns the query.
+
+    ``wait``, an hour by default for a continuous stream, is how long rows are held to restore their order of arrival.
+    """
+    w = stream_deltas(readings, wait or (None if available_now else LIVE_WAIT)).writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w
     with shuffle_partitions(readings.sparkSession, default_state_partitions(readings.sparkSession)):
         return w.start(f"{root}/deltas")
@@ -25,13 +37,13 @@ def run_stream_delta(readings: DataFrame, root: str, available_now: bool = True)
 def stream_delta(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-meter hourly deltas computed on the readings stream with remembered state."""
     root = out_dir or work_dir(spark, "stream_delta")
-    run_stream_delta(_readings(spark, base_dir), root).awaitTermination()
+    _replay(spark, base_dir, root, run_stream_delta)
     return spark.read.parquet(f"{root}/deltas").select("meter_id", "poll_time", "reading", "delta")
 
 
-def run_zone_generation(readings: DataFrame, root: str, available_now: bool = True):
+def run_zone_generation(readings: DataFrame, root: str, available_now: bool = True, wait: str | None = None):
     """Running generation per zone and poll hour, brought up to date in a result table after every batch."""
-    kept = stream_deltas(readings).select("zone", "poll_time", F.col("delta").alias("energy"),
+    kept = stream_deltas(readings, wait or (None if available_now else LIVE_WAIT)).select("zone", "poll_time", F.col("delta").alias("energy"),
                                           F.lit(1).cast("bigint").alias("meters"))
     w = (kept.writeStream
          .foreachBatch(running_totals(f"{root}/result", ["zone", "poll_time"], "poll_time", ["energy", "meters"]))
@@ -44,7 +56,7 @@ def run_zone_generation(readings: DataFrame, root: str, available_now: bool = Tr
 def stream_zone_generation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly generation per zone from the streaming deltas; returns the final result table."""
     root = out_dir or work_dir(spark, "stream_zone_generation")
-    run_zone_generation(_readings(spark, base_dir), root).awaitTermination()
+    _replay(spark, base_dir, root, run_zone_generation)
     return spark.read.parquet(f"{root}/result").select("zone", "poll_time", "energy", "meters")
 
 
@@ -84,5 +96,5 @@ def stream_hourly_watermark(spark: SparkSession, base_dir: str, out_dir: str | N
     dropped; only finalised hours are appended, each once.
     """
     root = out_dir or work_dir(spark, "stream_hourly_watermark")
-    run_hourly_watermark(_readings(spark, base_dir), root, delay).awaitTermination()
+    _replay(spark, base_dir, root, lambda readings, out: run_hourly_watermark(readings, out, delay))
     return spark.read.parquet(f"{root}/hourly")

@@ -1,10 +1,11 @@
 """Streaming jobs over meter readings: per-meter deltas with state, validation and running totals.
 
-Readings arrive in ``received_at`` order. Each meter's state is its last kept
+Readings count in ``received_at`` order. Each meter's state is its last kept
 poll and reading; a row is kept only if its poll is later than that, so
 repeats, revisions and late rows are dropped, and the delta is computed
 against the remembered reading instead of re-reading history. State is one
-small row per meter and survives restarts through the checkpoint.
+small row per meter, with the few readings that still wait for earlier ones,
+and survives restarts through the checkpoint.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from panelfeed.functions.timecols import utc_date
 
 STATE_SCHEMA = StructType([StructField("last_poll_us", LongType()), StructField("last_reading", DoubleType())])
+HELD_COLUMNS = ["zone", "poll_us", "received_us", "reading"]
+WAITING_STATE_SCHEMA = StructType([*STATE_SCHEMA, StructField("held", ArrayType(StructType([
+    StructField(c, t) for c, t in zip(HELD_COLUMNS, (StringType(), LongType(), LongType(), DoubleType()))])))])
 DELTA_SCHEMA = StructType([
     StructField("meter_id", LongType()), StructField("zone", StringType()), StructField("poll_us", LongType()),
     StructField("reading", DoubleType()), StructField("delta", DoubleType())])
@@ -34,38 +38,71 @@ def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
         ["received_us", "poll_us", "_neg"], kind="mergesort").drop(columns="_neg")
 
 
-def _meter_step(key, batches, state):
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
+def _advance(pdf: pd.DataFrame, last_poll: int | None, last_reading: float | None):
+    """Kept rows with their deltas, and the last kept poll and reading after them."""
     pdf = _ordered(pdf)
-    if state.exists:
-        last_poll, last_reading = state.get
-        last_reading = np.nan if last_reading is None else last_reading
-    else:
-        last_poll, last_reading = None, np.nan
     polls = pdf["poll_us"].to_numpy(dtype=np.int64)
     start = np.iinfo(np.int64).min if last_poll is None else last_poll
     running = np.maximum.accumulate(np.concatenate([[start], polls]))[:-1]
     kept = pdf[polls > running]
     if kept.empty:
-        return
+        return None, last_poll, last_reading
     readings = kept["reading"].to_numpy(dtype=float)
-    previous = np.concatenate([[last_reading], readings[:-1]])
+    previous = np.concatenate([[np.nan if last_reading is None else last_reading], readings[:-1]])
     delta = readings - np.where(np.isnan(previous), 0.0, previous)
     delta = np.where(delta < 0, 0.0, delta)
     last = kept.iloc[-1]
-    state.update((int(last["poll_us"]), None if np.isnan(last["reading"]) else float(last["reading"])))
-    yield pd.DataFrame({"meter_id": kept["meter_id"].to_numpy(), "zone": kept["zone"].to_numpy(),
+    out = pd.DataFrame({"meter_id": kept["meter_id"].to_numpy(), "zone": kept["zone"].to_numpy(),
                         "poll_us": kept["poll_us"].to_numpy(), "reading": readings, "delta": delta})
+    return out, int(last["poll_us"]), None if np.isnan(last["reading"]) else float(last["reading"])
 
 
-def stream_deltas(readings: DataFrame) -> DataFrame:
-    """Kept rows of a readings stream with their delta: meter_id, zone, poll_time, reading, delta."""
-    slim = readings.select("meter_id", "zone", F.unix_micros("poll_time").alias("poll_us"),
-                           F.unix_micros("received_at").alias("received_us"), "reading")
-    out = slim.groupBy("meter_id").applyInPandasWithState(
-        _meter_step, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def _meter_step(key, batches, state):
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if pdf.empty:
+        return
+    out, *last = _advance(pdf, *(state.get if state.exists else (None, None)))
+    if out is not None:
+        state.update(tuple(last))
+        yield out
+
+
+def _waiting_step(key, batches, state):
+    """As :func:`_meter_step`, but rows wait in the state until the watermark has reached their arrival time."""
+    last_poll, last_reading, held = state.get if state.exists else (None, None, [])
+    rows = pd.DataFrame([tuple(r) for r in held], columns=HELD_COLUMNS).assign(meter_id=key[0])
+    rows = pd.concat([f for f in (rows, *batches) if len(f)], ignore_index=True)
+    reached = state.getCurrentWatermarkMs()
+    due = rows["received_us"] // 1000 <= reached
+    out, last_poll, last_reading = _advance(rows[due], last_poll, last_reading) if due.any() else (
+        None, last_poll, last_reading)
+    left = rows[~due]
+    held = [(z, int(p), int(a), None if np.isnan(r) else float(r))
+            for z, p, a, r in zip(left["zone"], left["poll_us"], left["received_us"], left["reading"].astype(float))]
+    state.update((last_poll, last_reading, held))
+    if held:
+        state.setTimeoutTimestamp(max(int(left["received_us"].min()) // 1000 - 1, reached))
+    if out is not None:
+        yield out
+
+
+def stream_deltas(readings: DataFrame, wait: str | None = None) -> DataFrame:
+    """Kept rows of a readings stream with their delta: meter_id, zone, poll_time, reading, delta.
+
+    Rows count in order of arrival (``received_at``). Without ``wait`` micro-batches must come in that order, as a replay
+    in order gives them. With ``wait``, such as "1 hour", they may come in any: each row is held in its meter's state
+    until a row that arrived so much later has been seen, and takes its place in the order then. A row that comes later
+    than that is dropped.
+    """
+    slim = readings
+    if wait is not None:
+        slim = slim.withWatermark("received_at", wait)
+    slim = slim.select("meter_id", "zone", F.unix_micros("poll_time").alias("poll_us"),
+                       F.unix_micros("received_at").alias("received_us"), "reading",
+                       *(["received_at"] if wait is not None else []))
+    step, kept, timeout = ((_meter_step, STATE_SCHEMA, GroupStateTimeout.NoTimeout) if wait is None else
+                           (_waiting_step, WAITING_STATE_SCHEMA, GroupStateTimeout.EventTimeTimeout))
+    out = slim.groupBy("meter_id").applyInPandasWithState(step, DELTA_SCHEMA, kept, "append", timeout)
     return out.select("meter_id", "zone", F.timestamp_micros("poll_us").alias("poll_time"), "reading", "delta")
 
 
