@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # The four fields of a feed record, read as raw text so any JSON value survives.
 RECORD_SCHEMA = "struct<Energy: string, Value: string, Renovable: string, Time: string>"
 RECORD_FIELDS = ["Energy", "Value", "Renovable", "Time"]
+NUMBER_AFTER_OTHERS = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][-+0-9.eE]*+)'
 
 
 def _col(c) -> Column:
@@ -46,17 +47,33 @@ def array_elements(text) -> Column:
     return F.when(t.rlike(r'[\[,]\s*"\s*\{'), checked).otherwise(elements)
 
 
+def spelled_numbers(text) -> Column:
+    """JSON text with every number turned into a marked string, so that parsing keeps its spelling (12.50, 1e-05).
+
+    The pattern passes over whole strings, and repeats possessively: no backtracking, however long the text.
+    """
+    return F.regexp_replace(_col(text), NUMBER_AFTER_OTHERS, r'$1"\\u0001$2"')
+
+
+def as_spelled(value) -> Column:
+    """The text of a field parsed from :func:`spelled_numbers`, without its marks."""
+    v = _col(value)
+    return F.when(v.startswith("\x01"), F.substring(v, 2, 2147483647)).otherwise(
+        F.regexp_replace(v, r'"\\u0001([-+0-9.eE]++)"', "$1"))
+
+
 def record_texts(text) -> Column:
-    """The message's elements as JSON text: an array's elements, or the lone object itself."""
+    """The message's elements as JSON text with :func:`spelled_numbers`: an array's elements, or the lone object itself."""
     t = _col(text)
-    kind = json_kind(t)
-    return (F.when(kind == "array", array_elements(t))
-            .when(kind == "object", F.array(t)))
+    kind, spelled = json_kind(t), spelled_numbers(t)
+    return (F.when(kind == "array", array_elements(spelled))
+            .when(kind == "object", F.array(spelled)))
 
 
 def record_fields(element_text) -> Column:
-    """Energy, Value, Renovable and Time of one element as text; all NULL for a non-object."""
-    return F.from_json(_col(element_text), RECORD_SCHEMA)
+    """Energy, Value, Renovable and Time of one of the :func:`record_texts` as text; all NULL for a non-object."""
+    parsed = F.from_json(_col(element_text), RECORD_SCHEMA)
+    return F.struct(*[as_spelled(parsed[f]).alias(f) for f in RECORD_FIELDS])
 
 
 def parse_json_column(df, col: str, schema: str, alias: str | None = None):

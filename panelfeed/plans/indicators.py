@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelfeed.functions.text import decimal_to, is_decimal_text, loose_key, strip_quotes_col
 from panelfeed.operators.reshape import ALL_YEARS, unpivot_periods, year_columns
-from panelfeed.plans.panel import indicator_panel_frame
+from panelfeed.plans.panel import MEASURE_NAMES, indicator_panel_frame
 from panelfeed.sources.tables import read_table
 
 CELL_IDS = ["country_code", "country_name", "indicator_code"]
@@ -135,7 +135,7 @@ def doctors_ranking(spark: SparkSession, base_dir: str, top: int = 10, buckets:
     per-year ranking.
     """
     dc = read_table(spark, base_dir, "doctor_counts")
-    ok = dc.where(F.col("year").rlike(r"^[0-9]{4}$") & is_decimal_text("doctors_per_10000"))
+    ok = dc.where(F.col("year").rlike(r"^[0-9]{4}\z") & is_decimal_text("doctors_per_10000"))
     best = ok.groupBy("country", "year").agg(F.max(decimal_to("doctors_per_10000", "float")).alias("v"))
     salted = best.withColumn("bucket", F.abs(F.hash("country")) % buckets)
     local = Window.partitionBy("year", "bucket").orderBy(F.col("v").desc())
@@ -240,3 +240,27 @@ def approx_panel_median(spark: SparkSession, base_dir: str, accuracy: int = 1000
     return p.groupBy(F.col("Region").alias("region"), F.col("Year").alias("year")).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("MortalityMale", 0.5, accuracy).alias("median"))
+
+
+def doctor_density_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How mortality and self-harm rates go with doctors per 10,000 people, per income group and measure.
+
+    Number of points (area and year with both values), Pearson correlation, and least-squares line of the measure over
+    doctor density. Repeated panel rows count once. Correlation and line are NULL where they are not defined: fewer than two
+    points, or values that are all equal.
+    """
+    panel = indicator_panel_frame(spark, base_dir).distinct()
+    x = F.col("DoctorsPer10000").cast("double")
+    found = []
+    for measure in MEASURE_NAMES:
+        y = F.when(x.isNotNull(), F.col(measure).cast("double"))
+        own_x = F.when(y.isNotNull(), x)
+        spread_x, spread_y = F.min(own_x) < F.max(own_x), F.min(y) < F.max(y)
+        found.append(F.struct(
+            F.lit(measure).alias("measure"), F.count(y).alias("n_points"),
+            F.when(spread_x & spread_y, F.try_divide(
+                F.covar_pop(own_x, y), F.stddev_pop(own_x) * F.stddev_pop(y))).alias("correlation"),
+            F.when(spread_x, F.regr_slope(y, own_x)).alias("slope"),
+            F.when(spread_x, F.regr_intercept(y, own_x)).alias("intercept")))
+    effects = panel.groupBy(F.col("IncomeGroup").alias("income_group")).agg(F.array(*found).alias("effects"))
+    return effects.select("income_group", F.inline("effects"))

@@ -120,3 +120,15 @@ WHERE w.indicator_code = 'MRT.CHR.MA'"""
 APPROX_PANEL_MEDIAN_SQL = "WITH " + _PANEL_TEXT + """SELECT Region AS region, Year AS year, count(*) AS n,
   quantile_disc(MortalityMale, 0.5) AS median
 FROM panel WHERE MortalityMale IS NOT NULL GROUP BY 1, 2"""
+
+DOCTOR_DENSITY_EFFECT_SQL = "WITH " + _PANEL_TEXT + """, points AS (
+  SELECT IncomeGroup AS income_group, measure, CASE WHEN y IS NOT NULL THEN x END AS x, CASE WHEN x IS NOT NULL THEN y END AS y
+  FROM (SELECT DISTINCT * FROM panel) p, LATERAL (SELECT CAST(DoctorsPer10000 AS DOUBLE) AS x, unnest(
+    ['MortalityMale', 'SuicideMale', 'MortalityFemale', 'SuicideFemale']) AS measure, CAST(unnest(
+    [MortalityMale, SuicideMale, MortalityFemale, SuicideFemale]) AS DOUBLE) AS y)
+)
+SELECT income_group, measure, count(x) AS n_points,
+  CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS correlation,
+  CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+  CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept
+FROM points GROUP BY 1, 2"""

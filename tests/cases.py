@@ -39,6 +39,7 @@ ORACLE_CASES = {
     "indicator_gap_fill": (indicators.indicator_gap_fill, indicators_sql.INDICATOR_GAP_FILL_SQL),
     "indicator_trend": (indicators.indicator_trend, indicators_sql.INDICATOR_TREND_SQL),
     "doctors_ranking": (indicators.doctors_ranking, indicators_sql.DOCTORS_RANKING_SQL),
+    "doctor_density_effect": (indicators.doctor_density_effect, panel_sql.DOCTOR_DENSITY_EFFECT_SQL),
     "orphan_codes": (indicators.orphan_codes, indicators_sql.ORPHAN_CODES_SQL),
     "name_mismatch": (indicators.name_mismatch, indicators_sql.NAME_MISMATCH_SQL),
     "duplicate_keys": (indicators.duplicate_keys, indicators_sql.DUPLICATE_KEYS_SQL),

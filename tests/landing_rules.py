@@ -18,7 +18,8 @@ def lines_of(content: bytes) -> tuple[bool, list[str], list[bool]]:
     crlf_flags = [p.endswith("\r") for p in pieces[:-1]] if len(pieces) > 1 else []
     if text.endswith("\n") and pieces:
         crlf_flags = [p.endswith("\r") for p in pieces]
-    lines = [p[:-1] if p.endswith("\r") else p for p in pieces]
+    ended = len(pieces) if text.endswith("\n") else len(pieces) - 1
+    lines = [p[:-1] if i < ended and p.endswith("\r") else p for i, p in enumerate(pieces)]
     return bom, lines, crlf_flags
 
 

@@ -8,6 +8,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from panelfeed.functions.documents import first_reading, parse_included
 from panelfeed.operators.documents import delta_records, encode_messages, poll_documents, poll_records
 from panelfeed.operators.messages import conform_records, decode_payload, explode_records
 
@@ -120,3 +121,39 @@ def test_day_split_deltas_equal_whole_series(spark):
         b = meter_deltas(r, split_by_day=True).select("meter_id", "poll_time", "reading", "delta")
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_documents_are_strict_and_elements_stand_alone(spark):
+    good = {"type": "A", "attributes": {"type": "Renovable", "last-update": "x", "values": [{"value": 1.5}]}}
+    element = json.dumps(good)
+    bodies = [
+        '{"included": [%s]} <html>' % element, '{"included": [%s]}, {}' % element, '{"included": [%s]}]' % element,
+        '[{"included": []}]', '{"included": {}}', '{"data": 1}', "", None,
+        '{"included": [7, %s, null, "text", [1], %s]} ' % (element, element),
+        json.dumps({"included": [dict(good, attributes=5), good, dict(good, type=3), json.dumps(good)]}),
+        '{"included": []}']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    found = df.select("i", parse_included("body").alias("e")).select("i", F.transform("e", lambda e: F.struct(
+        e["type"].alias("type"), first_reading(e).alias("reading"))).alias("e"))
+    got = {r.i: None if r.e is None else [tuple(x) for x in r.e] for r in found.collect()}
+    none = (None, None)
+    assert got == {**dict.fromkeys(range(8)), 8: [none, ("A", 1.5), none, none, none, ("A", 1.5)],
+                   9: [("A", None), ("A", 1.5), ("3", 1.5), none], 10: []}
+
+
+def test_unusable_newer_document_does_not_replace_an_older_one(spark):
+    body = _doc([("A", [4.0])])
+    rows = [(1, "Z", T0, "current", T0, 200, body), (2, "Z", T0, "current", T0 + dt.timedelta(hours=1), 200, body + " <html>")]
+    assert _values(delta_records(poll_documents(spark.createDataFrame(rows, API_SCHEMA)))) == {("Z", 0): 4.0}
+
+
+def test_record_fields_keep_their_spelling(spark):
+    payload = ('[{"Energy": "1.50 \\" -2", "Value": 12.50, "Renovable": true, "Time": 1e-05}, {"Value": {"x": [1.0, "2.0", -3E+2]},'
+               ' "Energy": 0, "Time": null}, 7.0, "8"]')
+    lone = '{"Energy":"a\\\\","Value":-0.10}'
+    df = spark.createDataFrame([("m", payload.encode()), ("n", lone.encode()), ("bad", b"[01]"), ("long", b'["' + b"\\n" * 200_000 + b'", 1]')],
+                               "message_id string, payload binary")
+    got = {(r.message_id, r.pos): (r.Energy, r.Value, r.Renovable, r.Time) for r in explode_records(decode_payload(df)).collect()}
+    none = (None,) * 4
+    assert got == {("m", 0): ('1.50 " -2', "12.50", "true", "1e-05"), ("m", 1): ("0", '{"x":[1.0,"2.0",-3E+2]}', None, None),
+                   ("m", 2): none, ("m", 3): none, ("n", 0): ("a\\", "-0.10", None, None), ("long", 0): none, ("long", 1): none}
