@@ -105,3 +105,16 @@ RESPONSE_ERRORS_SQL = """SELECT zone, CAST(timezone('UTC', poll_end) AS DATE) AS
     AS unparsable,
   count(*) - count(DISTINCT (poll_end, "window")) AS repeated
 FROM api_responses GROUP BY 1, 2"""
+
+# The first usable answer of every recorded window, as current document of its own poll and baseline of the next.
+LIVE_FEED_SQL = """WITH first_usable AS (
+  SELECT * FROM recorded_responses WHERE status = 200 AND body IS NOT NULL AND """ + _PARSABLE + """
+  QUALIFY row_number() OVER (PARTITION BY zone, window_end ORDER BY fetched_at, response_id) = 1
+),
+api_responses AS (
+  SELECT response_id, zone, window_end AS poll_end, 'current' AS "window", fetched_at, status, body FROM first_usable
+  UNION ALL
+  SELECT response_id, zone, window_end + INTERVAL 1 HOUR, 'baseline', fetched_at, status, body FROM first_usable
+), """ + _ELEMENTS + ", recs AS (" + _records("by_name") + """)
+SELECT zone, poll_end, pos, Energy, Value, Renovable, timezone('UTC', strptime(Time, '%Y-%m-%dT%H:%M')) AS Time
+FROM recs WHERE Energy IS NOT NULL"""

@@ -2,8 +2,8 @@
 
 A run first writes what it found to its own folder, then publishes from there,
 then marks itself as sent. After a stop the next call continues at the step
-that is missing. Files are replaced, so each poll is there once; a message
-broker may get the messages of the stopped run a second time, with the same keys.
+that is missing. Files are replaced, and a message broker gets only the messages of
+the stopped run that it lacks, so each poll is there once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from panelfeed.functions.timecols import utc_text
 from panelfeed.operators.documents import encode_messages, poll_documents, poll_records
 from panelfeed.plans.reconcile import window_roles
 from panelfeed.session import path_exists, work_dir
+from panelfeed.sinks import publish_once
 from panelfeed.sources.tables import read_table
 
 POLL_SCHEMA = ("zone string, poll_end timestamp, attempts bigint, published boolean, records bigint, energy double, "
@@ -70,7 +71,7 @@ def run_backfill(answers: DataFrame, root: str, fmt: str = "parquet", **options)
     if fmt in FILES:
         messages.write.format(fmt).mode("overwrite").options(**options).save(f"{root}/messages/run={run}")
     else:
-        messages.write.format(fmt).mode("append").options(**options).save()
+        publish_once(messages, f"{root}/sending/run={run}", fmt, **options)
     spark.range(0).write.mode("overwrite").parquet(f"{root}/sent/run={run}")
     polls = spark.read.schema(POLL_SCHEMA).parquet(f"{root}/polls")
     return polls.groupBy("zone", "poll_end").agg(F.max_by(F.struct(*COLUMNS[2:]), "run").alias("last")).select(

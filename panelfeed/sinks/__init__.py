@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelfeed.functions.timecols import utc_date
+from panelfeed.functions.timecols import utc_date, utc_text
+from panelfeed.session import path_exists
 
 # CSV options shared by every writer: RFC 4180 quoting (a quote inside a value
 # is doubled), values kept exactly (no trimming), NULL written as nothing.
@@ -85,10 +86,38 @@ def publish_messages(messages: DataFrame, path: str, fmt: str = "parquet", **opt
 
     File formats are written with dynamic partition overwrite by poll date, so
     a rerun over some days replaces those days' messages and nothing else;
-    a broker format (``kafka`` where installed) takes ``value`` as the payload.
+    a broker format (``kafka`` where installed) gets ``key`` (zone and poll) and ``value``.
     """
     if fmt in ("parquet", "json", "orc"):
         (messages.withColumn("poll_date", utc_date("poll_end")).write.format(fmt).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("poll_date").options(**options).save(path))
     else:
-        messages.select("value").write.format(fmt).options(**options).save()
+        keyed = messages.select(F.concat_ws("/", "zone", utc_text("poll_end")).alias("key"), "value")
+        keyed.write.format(fmt).mode("append").options(**options).save()
+
+
+def sent_keys(spark: SparkSession, fmt: str, since_ms: int, options: dict) -> DataFrame:
+    """Keys of the messages that a broker already holds, read with the options they are sent with."""
+    reader = spark.read.format(fmt).options(**options)
+    if fmt == "kafka":
+        reader = reader.options(subscribe=options["topic"], startingTimestamp=since_ms,
+                                startingOffsetsByTimestampStrategy="latest")
+    return reader.load().select(F.col("key").cast("string").alias("key"))
+
+
+def publish_once(messages: DataFrame, marks: str, fmt: str, **options) -> None:
+    """Send messages (``key``, ``value``) to a broker; a call repeated after a stop sends only those that it lacks.
+
+    ``marks`` is a folder for this set of messages alone. It notes when sending began and that it ended. If it began
+    without an end, the keys sent since are read back and left out.
+    """
+    spark = messages.sparkSession
+    if path_exists(spark, f"{marks}/ended/_SUCCESS"):
+        return
+    if path_exists(spark, f"{marks}/begun/_SUCCESS"):
+        since = spark.read.parquet(f"{marks}/begun").first()[0]
+        messages = messages.join(sent_keys(spark, fmt, since, options).distinct(), "key", "left_anti")
+    else:
+        spark.range(1).select(F.unix_millis(F.current_timestamp()).alias("since")).write.mode("overwrite").parquet(f"{marks}/begun")
+    messages.write.format(fmt).mode("append").options(**options).save()
+    spark.range(0).write.mode("overwrite").parquet(f"{marks}/ended")

@@ -13,6 +13,7 @@ from panelfeed.plans import (
     indicators_sql,
     landing,
     landing_sql,
+    live,
     panel,
     panel_sql,
 )
@@ -57,6 +58,7 @@ ORACLE_CASES = {
     "series_name_variants": (grid.series_name_variants, grid_sql.SERIES_NAME_VARIANTS_SQL),
     "delta_feed": (api.delta_feed, api_sql.DELTA_FEED_SQL),
     "delta_feed_positional": (api.delta_feed_positional, api_sql.DELTA_FEED_POSITIONAL_SQL),
+    "live_feed": (live.live_feed, api_sql.LIVE_FEED_SQL),
     "align_snapshots": (api.align_snapshots, api_sql.ALIGN_SNAPSHOTS_SQL),
     "pack_records": (api.pack_records_job, api_sql.PACK_RECORDS_SQL),
     "flatten_response": (api.flatten_response, api_sql.FLATTEN_RESPONSE_SQL),
