@@ -97,3 +97,7 @@ s AS (SELECT zone, hour, lag(hour) OVER (PARTITION BY zone ORDER BY hour) AS pre
 SELECT zone, prev + INTERVAL 1 HOUR AS gap_start, hour - INTERVAL 1 HOUR AS gap_end,
   CAST(epoch(hour - prev) / 3600 AS BIGINT) - 1 AS missing
 FROM s WHERE prev IS NOT NULL AND hour - prev > INTERVAL 1 HOUR"""
+
+COMPACT_FEED_SQL = "WITH " + _RECORDS + """ SELECT sink, CAST(timezone('UTC', Time) AS DATE) AS date, count(*) AS n_rows,
+  count(DISTINCT message_id) AS n_messages, sum(Value) AS energy, 1 AS n_files
+FROM accepted, (VALUES ('table'), ('archive')) AS sinks(sink) GROUP BY 1, 2"""

@@ -77,6 +77,8 @@ ORACLE_CASES = {
     "file_inventory": (landing.file_inventory, landing_sql.FILE_INVENTORY_SQL),
     "file_duplicates": (landing.file_duplicates, landing_sql.FILE_DUPLICATES_SQL),
     "ingest_feed": (feed_stream.ingest_feed, feed_sql.INGEST_FEED_SQL),
+    "ingest_once": (feed_stream.ingest_once, feed_sql.INGEST_FEED_SQL),
+    "compact_feed": (feed_stream.compact_feed, feed_sql.COMPACT_FEED_SQL),
     "fan_out": (feed_stream.fan_out, feed_sql.FAN_OUT_SQL),
     "append_table": (feed_stream.append_table_job, feed_sql.INGEST_FEED_SQL),
     "append_csv": (feed_stream.append_csv_job, feed_sql.APPEND_CSV_SQL),
