@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from panelfeed.functions.text import loose_key
 from panelfeed.functions.timecols import utc_date
 
-# Bucket column that splits each meter series into UTC days.
-DAY = "_poll_day"
+# Column that splits a meter's series into ranges of time.
+RANGE = "_poll_range"
+# Readings of one meter that a task still sorts with ease.
+LONG_SERIES = 5_000_000
 
 READING_COLUMNS = ["meter_id", "zone", "series", "category", "poll_time", "reading", "last_update", "received_at"]
 
@@ -87,29 +89,50 @@ def period_delta(kept: DataFrame, keys=("meter_id",), time: str = "poll_time", v
     return with_prev.withColumn("delta", floor_at(subtract_baseline(F.col(value), F.col("_prev")))).drop("_prev")
 
 
-def meter_deltas(readings: DataFrame, split_by_day: bool = False) -> DataFrame:
+def long_series(readings: DataFrame, rows: int = LONG_SERIES) -> DataFrame | None:
+    """Meters with more than ``rows`` readings, with the ``width`` in seconds of time ranges of about so many; None if there are none.
+
+    A table of at most ``rows`` readings is settled by its row count alone.
+    """
+    if readings.count() <= rows:
+        return None
+    second = F.unix_seconds("poll_time")
+    per_meter = readings.groupBy("meter_id").agg(F.count(F.lit(1)).alias("n"), (F.max(second) - F.min(second) + 1).alias("span"))
+    found = per_meter.where(F.col("n") > rows).select("meter_id", F.ceil(F.col("span") * rows / F.col("n")).alias("width")).collect()
+    return readings.sparkSession.createDataFrame(found, "meter_id bigint, width bigint") if found else None
+
+
+def meter_deltas(readings: DataFrame, split_by_day: bool = False, split: DataFrame | None = None) -> DataFrame:
     """Latest versions with their per-meter hourly delta.
 
     Versions are chosen (and collapsed map-side) per (meter, poll); the
     previous reading then comes from a ``lag`` window per meter, whose shuffle
-    moves one row per (meter, poll). A meter's series holds one reading per
-    hour, so it is bounded by the time span. ``split_by_day`` cuts each series
-    into UTC days instead, for series too long for one task; day boundaries
-    are then stitched through a small per-(meter, day) table at the cost of a
-    second pass over the input.
+    moves one row per (meter, poll), so a meter's series lies in one task.
+    ``split`` (see :func:`long_series`) names the meters whose series are too
+    long for that: they are cut into ranges of time, and the last reading of a
+    range is carried over to the next one. Only their rows are read a second
+    time. ``split_by_day`` cuts every series into UTC days.
     """
-    if not split_by_day:
+    if split_by_day:
+        return _split_deltas(readings.select(*READING_COLUMNS).withColumn(RANGE, utc_date("poll_time")))
+    if split is None:
         return period_delta(latest_versions(readings))
-    src = readings.select(*READING_COLUMNS).withColumn(DAY, utc_date("poll_time"))
-    kept = latest_versions_bucketed(src)
-    prev = previous_in_series(kept, "meter_id", "poll_time", ["reading"], DAY)
+    within = F.floor(F.unix_seconds("poll_time") / F.col("width"))
+    long = readings.select(*READING_COLUMNS).join(split, "meter_id").withColumn(RANGE, within).drop("width")
+    others = readings.join(split, "meter_id", "left_anti")
+    return period_delta(latest_versions(others)).unionByName(_split_deltas(long))
+
+
+def _split_deltas(ranged: DataFrame) -> DataFrame:
+    """Deltas of readings that carry the range of time they lie in."""
+    prev = previous_in_series(latest_versions_in_ranges(ranged), "meter_id", "poll_time", ["reading"], RANGE)
     out = prev.withColumn("delta", floor_at(subtract_baseline(F.col("reading"), F.col("prev_reading"))))
-    return out.drop(DAY, "prev_reading", "has_prev")
+    return out.drop(RANGE, "prev_reading", "has_prev")
 
 
-def latest_versions_bucketed(src: DataFrame) -> DataFrame:
-    """Latest versions of readings that carry the day bucket column, partitioned by (meter, day)."""
-    w = Window.partitionBy("meter_id", DAY, "poll_time").orderBy(*version_order())
+def latest_versions_in_ranges(src: DataFrame) -> DataFrame:
+    """Latest versions of readings that carry the range column, partitioned by (meter, range)."""
+    w = Window.partitionBy("meter_id", RANGE, "poll_time").orderBy(*version_order())
     return src.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -10,14 +10,12 @@ national zone never lands in a single task.
 
 from __future__ import annotations
 
-import calendar
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfeed.functions.text import loose_key
 from panelfeed.functions.timecols import utc_date, utc_wall, whole_seconds_between
-from panelfeed.operators.readings import READING_COLUMNS, latest_versions, meter_deltas, series_keys
+from panelfeed.operators.readings import READING_COLUMNS, latest_versions, long_series, meter_deltas, series_keys
 from panelfeed.session import checkpoint_root, path_exists, work_dir
 from panelfeed.sinks import overwrite_table
 from panelfeed.sources.tables import read_table
@@ -32,6 +30,12 @@ def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "grid_readings")
 
 
+def _deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly deltas of all stored readings; series too long for one task are split."""
+    readings = _readings(spark, base_dir)
+    return meter_deltas(readings, split=long_series(readings))
+
+
 def latest_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                     table: str | None = None) -> DataFrame:
     """Publish the current readings table (latest version per meter and poll) and return it."""
@@ -42,31 +46,31 @@ def latest_readings(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def period_delta_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly generation per meter and poll from the latest day-to-date readings."""
-    return meter_deltas(_readings(spark, base_dir)).select("meter_id", "poll_time", "reading", "delta")
+    return _deltas(spark, base_dir).select("meter_id", "poll_time", "reading", "delta")
 
 
 def hourly_generation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Generation per zone, technology key and poll hour, summed over meters.
 
-    Deltas are summed by the name as written first, so the technology key (a
-    Python Unicode helper) is computed on the few summed rows only.
+    Deltas are summed by the name as written first. The technology key (a Python
+    Unicode helper) is computed once per distinct name and joined.
     """
-    written = meter_deltas(_readings(spark, base_dir)).groupBy("zone", "series", "poll_time").agg(
+    written = _deltas(spark, base_dir).groupBy("zone", "series", "poll_time").agg(
         F.sum("delta").alias("energy"), F.count(F.lit(1)).alias("meters"))
-    return written.groupBy("zone", loose_key("series").alias("series_key"), "poll_time").agg(
+    return written.join(series_keys(_readings(spark, base_dir)), "series", "left").groupBy("zone", "series_key", "poll_time").agg(
         F.sum("energy").alias("energy"), F.sum("meters").alias("meters"))
 
 
 def daily_generation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Generation per zone, category and UTC day."""
-    d = meter_deltas(_readings(spark, base_dir))
+    d = _deltas(spark, base_dir)
     return d.groupBy("zone", "category", utc_date("poll_time").alias("day")).agg(
         F.sum("delta").alias("energy"), F.count(F.lit(1)).alias("rows"))
 
 
 def renewable_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Renewable part of each zone's hourly generation and its share of the total."""
-    d = meter_deltas(_readings(spark, base_dir))
+    d = _deltas(spark, base_dir)
     agg = d.groupBy("zone", "poll_time").agg(
         F.coalesce(F.sum(F.when(F.col("category") == "Renovable", F.col("delta"))), F.lit(0.0)).alias("renewable"),
         F.sum("delta").alias("total"))
@@ -75,7 +79,7 @@ def renewable_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def zone_peak_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hour of highest total generation per zone and UTC day (earliest on ties)."""
-    d = meter_deltas(_readings(spark, base_dir))
+    d = _deltas(spark, base_dir)
     hourly = d.groupBy("zone", "poll_time").agg(F.sum("delta").alias("energy")).where(F.col("energy").isNotNull())
     best = hourly.groupBy("zone", utc_date("poll_time").alias("day")).agg(
         F.min(F.struct((-F.col("energy")).alias("neg"), F.col("poll_time"))).alias("b"))
@@ -88,7 +92,7 @@ def reading_anomalies(spark: SparkSession, base_dir: str, sigmas: float = 4.0) -
     The per-meter statistics are window aggregates over the same meter
     partitioning the deltas already have, so no further shuffle or join.
     """
-    d = meter_deltas(_readings(spark, base_dir))
+    d = _deltas(spark, base_dir)
     w = Window.partitionBy("meter_id")
     stats = d.select("meter_id", "poll_time", "delta",
                      F.avg("delta").over(w).alias("mean"), F.stddev_pop("delta").over(w).alias("sd"))
@@ -212,18 +216,20 @@ def merge_arrivals(spark: SparkSession, arrivals: DataFrame, table_path: str, da
 
 
 def merge_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge each UTC day of arrivals, oldest first, into the current readings table; return it."""
+    """Merge each UTC day of arrivals, oldest first, into the current readings table; return it.
+
+    The arrivals are written once by day, so that a step reads its own day only.
+    """
     root = out_dir or work_dir(spark, "merge_readings")
     checkpoint_root(spark)
     table = f"{root}/current"
-    readings = _readings(spark, base_dir).withColumn("arrival_day", utc_date("received_at"))
-    schedule = readings.groupBy("arrival_day").agg(
+    (_readings(spark, base_dir).withColumn("arrival_day", utc_date("received_at")).repartition("arrival_day", F.pmod("meter_id", F.lit(8)))
+     .write.partitionBy("arrival_day").parquet(f"{root}/arrivals"))
+    arrivals = spark.read.parquet(f"{root}/arrivals")
+    schedule = arrivals.groupBy("arrival_day").agg(
         F.array_sort(F.collect_set(utc_date("poll_time"))).alias("dates")).orderBy("arrival_day").collect()
     for day, dates in schedule:
-        start = calendar.timegm(day.timetuple())
-        arrived = (F.col("received_at") >= F.timestamp_seconds(F.lit(start))) & (
-            F.col("received_at") < F.timestamp_seconds(F.lit(start + 86_400)))
-        merge_arrivals(spark, readings.where(arrived), table, list(dates))
+        merge_arrivals(spark, arrivals.where(F.col("arrival_day") == F.lit(day)), table, list(dates))
     return spark.read.parquet(table).select(*READING_COLUMNS)
 
 

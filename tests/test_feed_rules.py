@@ -111,16 +111,34 @@ def test_message_rules(spark):
 
 
 def test_day_split_deltas_equal_whole_series(spark):
-    from panelfeed.operators.readings import meter_deltas
+    from panelfeed.operators.readings import long_series, meter_deltas
     from panelfeed.sources.tables import read_table
     from tests.conftest import data_dir
 
     for scale in ("sf0.01", "odd"):
         r = read_table(spark, data_dir(scale), "grid_readings")
         a = meter_deltas(r).select("meter_id", "poll_time", "reading", "delta")
-        b = meter_deltas(r, split_by_day=True).select("meter_id", "poll_time", "reading", "delta")
-        assert a.count() == b.count()
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        long = long_series(r, rows=1000)
+        assert 0 < long.count() < r.select("meter_id").distinct().count() and long_series(r) is None
+        for b in (meter_deltas(r, split_by_day=True), meter_deltas(r, split=long)):
+            b = b.select("meter_id", "poll_time", "reading", "delta")
+            assert a.count() == b.count()
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_one_long_series_is_dealt_over_many_tasks(spark):
+    from panelfeed.operators.readings import long_series, meter_deltas
+
+    minute = F.timestamp_seconds(F.col("id") * 60)
+    long = spark.range(30_000).select(F.lit(1).cast("bigint").alias("meter_id"), minute.alias("poll_time"), (F.col("id") % 900).alias("reading"))
+    short = spark.range(60_000).select((F.col("id") % 500 + 2).alias("meter_id"), minute.alias("poll_time"), F.lit(5).alias("reading"))
+    text = {c: F.lit("x") for c in ("zone", "series", "category", "last_update")}
+    r = long.unionByName(short).withColumns({"reading": F.col("reading").cast("double"), "received_at": F.col("poll_time"), **text})
+    split = long_series(r, rows=2000)
+    assert [tuple(x) for x in split.collect()] == [(1, 119_997)]
+    own = meter_deltas(r, split=split).where("meter_id = 1").withColumn("task", F.spark_partition_id())
+    assert own.count() == 30_000 and own.groupBy("task").count().agg(F.max("count")).first()[0] <= 15_000
+    assert own.where((F.col("delta") != 1) & (F.col("reading") != 0)).count() == 0
 
 
 def test_documents_are_strict_and_elements_stand_alone(spark):

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from panelfeed.functions.messages import encode_json_column, parse_json_column
-from panelfeed.sources.csv import read_csv
+from panelfeed.sources.csv import numbered_lines, read_csv, read_large_csv
 from panelfeed.sources.files import land_folder
 from panelfeed.streaming.sources import read_messages
 
@@ -64,3 +64,30 @@ def test_broker_records_become_feed_messages(spark):
     assert set(rows) == {"m-1", "feed/1/9"}
     assert rows["m-1"]["zone"] == "NAT" and rows["feed/1/9"]["zone"] is None
     assert bytes(rows["m-1"]["payload"]) == b"[]"
+
+
+def test_large_csv_is_read_in_ranges(spark, tmp_path):
+    import csv
+    import random
+
+    # Made-up fields with quotes, commas and line breaks.
+    draw = random.Random(2)
+    texts = ["a", "", "x,y", 'say "no"', "two\nlines", "\n\n", "crlf\r\nend", '"', "é", "end\n"]
+    for name, end in (("one.csv", "\n"), ("two.csv", "\r\n")):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            rows = csv.writer(file, lineterminator=end)
+            rows.writerow(["id", "some text", "b`c"])
+            rows.writerows([i, draw.choice(texts), draw.choice(texts) * 3] for i in range(3000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        for name in ("one.csv", "two.csv"):
+            path = str(tmp_path / name)
+            with open(path, newline="", encoding="utf-8") as file:
+                want = sorted((a, b or None, c or None) for a, b, c in list(csv.reader(file))[1:])
+            got = read_large_csv(spark, path)
+            assert got.columns == ["id", "some text", "b`c"]
+            assert sorted(((a, b or None, c or None) for a, b, c in got.collect())) == want
+            assert numbered_lines(spark, path).select("block").distinct().count() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
