@@ -5,6 +5,7 @@ All documents and messages here are made up for the tests.
 
 import datetime as dt
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -136,9 +137,15 @@ def test_one_long_series_is_dealt_over_many_tasks(spark):
     r = long.unionByName(short).withColumns({"reading": F.col("reading").cast("double"), "received_at": F.col("poll_time"), **text})
     split = long_series(r, rows=2000)
     assert [tuple(x) for x in split.collect()] == [(1, 119_997)]
-    own = meter_deltas(r, split=split).where("meter_id = 1").withColumn("task", F.spark_partition_id())
-    assert own.count() == 30_000 and own.groupBy("task").count().agg(F.max("count")).first()[0] <= 15_000
-    assert own.where((F.col("delta") != 1) & (F.col("reading") != 0)).count() == 0
+    # Small partitions are not put together here, so that tasks show how the rows are dealt.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        own = meter_deltas(r, split=split).where("meter_id = 1").select("reading", "delta", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    tasks = Counter(x.task for x in own)
+    assert len(own) == 30_000 and max(tasks.values()) <= 15_000
+    assert all(x.delta == (x.reading > 0) for x in own)
 
 
 def test_documents_are_strict_and_elements_stand_alone(spark):
