@@ -46,14 +46,21 @@ def permuted(places: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def id_type(tokenizer: str, end: int) -> str:
+    """The narrowest stored number that fits every id of a tokenizer file: 16 or 32 bits, unsigned, little-endian."""
+    return "<u2" if max(fast_encoder(tokenizer).max_token_value, end) < 1 << 16 else "<u4"
+
+
 def token_sequences(docs: DataFrame, tokenizer: str, end: int, length: int = LENGTH) -> DataFrame:
     """Join the ids of the documents of each task, each followed by ``end``, and cut them every ``length`` ids.
 
     Returns task, nth (the sequence's number there), doc_ids (documents with an id in
-    it), n_tokens and ids (unsigned 16-bit, little-endian). The last sequence of a task may be
+    it), n_tokens and ids (see :func:`id_type`). The last sequence of a task may be
     shorter; it is filled with ``end``. NULL and empty texts add ``end`` alone.
     """
 
+    stored = id_type(tokenizer, end)
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, task, nth = fast_encoder(tokenizer), TaskContext.get().partitionId(), 0
         held, owners, size = [], [], 0
@@ -66,7 +73,7 @@ def token_sequences(docs: DataFrame, tokenizer: str, end: int, length: int = LEN
                 a, b = np.searchsorted(starts, [at, min(at + length, size)], side="right")[0] - 1, np.searchsorted(
                     starts, min(at + length, size))
                 part = ids[at : at + length]
-                full = np.full(length, end, "<u2")
+                full = np.full(length, end, stored)
                 full[: len(part)] = part
                 yield task, nth, owners[a:b], len(part), full.tobytes()
                 nth += 1
@@ -144,5 +151,5 @@ def write_shards(docs: DataFrame, tokenizer: str, out_dir: str, end: int, shards
         first.append(total)
         total += counts.get(number, 0)
     starts = F.array(*map(F.lit, first or [0])).cast("array<bigint>")
-    slot = F.element_at(starts, F.col("number") + 1) + F.floor(F.col("position") / (2 * length))
+    slot = F.element_at(starts, F.col("number") + 1) + F.floor(F.col("position") / (np.dtype(id_type(tokenizer, end)).itemsize * length))
     return files.select(slot.alias("slot"), "shard", "position", "n_tokens", "ids_crc32", "doc_ids")

@@ -2,8 +2,8 @@
 
 A signature is a chain of content words that follows a common word (an anchor).
 The set of a text's signatures is its fingerprint: edits change only the
-signatures near them. Texts of very different set sizes cannot be alike, so
-such pairs are settled by their sizes, the others by the Jaccard similarity.
+signatures near them. Two fingerprints are compared by their Jaccard similarity;
+where only pairs above a threshold matter, sizes that rule it out settle a pair.
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
 
     The next document is the one with the next higher doc_id (after the last: the
     first; repeated ids go by text). Its first quarter-length of characters replaces the last quarter
-    of the text. Returns doc_id, n_chars, edited (the edited text), fingerprint, edited_fingerprint, near_edited and
+    of the text. A row without a doc_id has no next document: its copy is not edited and near_next is NULL. Returns doc_id, n_chars, edited (the edited text), fingerprint, edited_fingerprint, near_edited and
     near_next (likeness of the text to its edited copy and to the next document). NULL and empty texts
     have the empty fingerprint and are alike to each other only.
     """
@@ -121,6 +121,15 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
                 (ids[i], len(texts[i]), text, as_text(marks[i]), as_text(mark), likeness(marks[i], mark), likeness(marks[i], marks[i + 1]))
                 for i, text, mark in zip(follows, edited, fingerprints(edited))], columns=names)
 
+    def alone(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            texts = [text or "" for text in frame["text"]]
+            marks = [as_text(mark) for mark in fingerprints(texts)]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_chars": list(map(len, texts)), "edited": texts, "fingerprint": marks,
+                                "edited_fingerprint": marks, "near_edited": 1.0, "near_next": None})
+
     kind = dict(docs.dtypes)["doc_id"]
-    return with_next(docs).mapInPandas(run, f"doc_id {kind}, n_chars bigint, edited string, fingerprint string, "
-                                            "edited_fingerprint string, near_edited double, near_next double")
+    schema = (f"doc_id {kind}, n_chars bigint, edited string, fingerprint string, edited_fingerprint string, near_edited double, "
+              "near_next double")
+    without_id = docs.select("doc_id", "text").where("doc_id IS NULL")
+    return with_next(docs).mapInPandas(run, schema).unionByName(without_id.mapInPandas(alone, schema))

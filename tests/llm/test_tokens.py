@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from panelfeed.llm.bpe import codec, encode_texts, tokenizer_file
 from panelfeed.llm.packing import cut_documents, differencing, fill_windows, pack_pieces
-from panelfeed.llm.shards import permuted, write_shards
+from panelfeed.llm.shards import TASK_SPAN, permuted, write_shards
 from panelfeed.llm.tokens import fast_encoder, token_ids
 from panelfeed.session import work_dir
 from tests.conftest import data_dir
@@ -99,3 +100,29 @@ def test_shards(spark):
     assert total == sum(len(token_ids(encoder, r.text, 1)) for r in docs.collect())
     assert seen == {r.doc_id for r in docs.select("doc_id").collect()}
     assert write_shards(docs.where(F.lit(False)), tokenizer_file(), folder, end=1).count() == 0
+
+
+def test_slots_follow_the_permutation_and_wide_ids_read_back(spark, tmp_path):
+    """Every stored sequence against a plain version; one task has more ids than it holds at a time."""
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        wide = json.load(file)
+    end = wide["model"]["vocab"]["z"] = 70_000
+    path = str(tmp_path / "wide.json")
+    with open(path, "w", encoding="utf-8") as file:
+        json.dump(wide, file)
+    docs = table(spark, ["zebra buzz " * (n % 97) for n in range(400)]).coalesce(1)
+    for tokenizer, stored in ((tokenizer_file(), "<u2"), (path, "<u4")):
+        last = end if stored == "<u4" else 1
+        folder = f"file://{tmp_path}/{stored[1:]}"
+        rows = write_shards(docs, tokenizer, folder, end=last, shards=3, key=5, length=64).orderBy("slot").collect()
+        encoder = fast_encoder(tokenizer)
+        ids = np.concatenate([token_ids(encoder, r.text, last) for r in docs.collect()])
+        assert len(ids) > 256 * 64 and (stored == "<u2" or 70_000 in ids)
+        ids = np.append(ids, np.full(-len(ids) % 64, last)).reshape(-1, 64)
+        order = np.argsort(permuted(np.arange(len(ids)), TASK_SPAN, 5))
+        found = []
+        for row in rows:
+            with open(f"{tmp_path}/{stored[1:]}/{row.shard}", "rb") as file:
+                file.seek(row.position)
+                found.append(np.frombuffer(file.read(64 * int(stored[-1])), stored))
+        assert (np.array(found) == ids[order]).all()
