@@ -25,13 +25,14 @@ PLACES = np.random.default_rng(5).integers(1, 2**63, max(PIECES), dtype=np.uint6
 STEP = 1 << 18
 REPEATED = 0
 END = b" \0 "
+END_WORD = byte_words(END, WHITE, SAME)[1][0]
 
 
 def _features(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Offsets and buckets of the words and word pieces in ``data``; a piece may take in the space beside its word."""
     starts, words = byte_words(data, WHITE, SAME)
     yield starts, (words >> np.uint64(47)).astype(np.int64)
-    again = starts[1:][words[1:] == words[:-1]]
+    again = starts[1:][(words[1:] == words[:-1]) & (words[1:] != END_WORD)]
     yield again, np.full(len(again), REPEATED)
     buffer = np.frombuffer(data, np.uint8)
     for at in range(0, len(buffer), STEP):
