@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelfeed.functions.text import loose_key
 from panelfeed.functions.timecols import utc_date
+from panelfeed.session import SMALL_INPUT, input_bytes
 
 # Column that splits a meter's series into ranges of time.
 RANGE = "_poll_range"
@@ -89,12 +90,12 @@ def period_delta(kept: DataFrame, keys=("meter_id",), time: str = "poll_time", v
     return with_prev.withColumn("delta", floor_at(subtract_baseline(F.col(value), F.col("_prev")))).drop("_prev")
 
 
-def long_series(readings: DataFrame, rows: int = LONG_SERIES) -> DataFrame | None:
+def long_series(readings: DataFrame, rows: int = LONG_SERIES, small: int = SMALL_INPUT) -> DataFrame | None:
     """Meters with more than ``rows`` readings, with the ``width`` in seconds of time ranges of about so many; None if there are none.
 
-    A table of at most ``rows`` readings is settled by its row count alone.
+    A table of less than ``small`` bytes is not searched: any of its series fits in a task.
     """
-    if readings.count() <= rows:
+    if input_bytes(readings) < small:
         return None
     second = F.unix_seconds("poll_time")
     per_meter = readings.groupBy("meter_id").agg(F.count(F.lit(1)).alias("n"), (F.max(second) - F.min(second) + 1).alias("span"))

@@ -6,7 +6,7 @@ import tempfile
 from contextlib import contextmanager
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "panelfeed") -> SparkSession:
@@ -60,6 +60,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+#: Bytes of input that one task handles with ease, whatever its keys.
+SMALL_INPUT = 64 * 1024 * 1024
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the bytes that a plan reads, known without a job; very large if there is none."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, n: int | None):
     """Use ``n`` shuffle partitions inside the block (for starting a stateful stream), then restore.

@@ -119,7 +119,7 @@ def test_day_split_deltas_equal_whole_series(spark):
     for scale in ("sf0.01", "odd"):
         r = read_table(spark, data_dir(scale), "grid_readings")
         a = meter_deltas(r).select("meter_id", "poll_time", "reading", "delta")
-        long = long_series(r, rows=1000)
+        long = long_series(r, rows=1000, small=0)
         assert 0 < long.count() < r.select("meter_id").distinct().count() and long_series(r) is None
         for b in (meter_deltas(r, split_by_day=True), meter_deltas(r, split=long)):
             b = b.select("meter_id", "poll_time", "reading", "delta")
@@ -135,7 +135,7 @@ def test_one_long_series_is_dealt_over_many_tasks(spark):
     short = spark.range(60_000).select((F.col("id") % 500 + 2).alias("meter_id"), minute.alias("poll_time"), F.lit(5).alias("reading"))
     text = {c: F.lit("x") for c in ("zone", "series", "category", "last_update")}
     r = long.unionByName(short).withColumns({"reading": F.col("reading").cast("double"), "received_at": F.col("poll_time"), **text})
-    split = long_series(r, rows=2000)
+    split = long_series(r, rows=2000, small=0)
     assert [tuple(x) for x in split.collect()] == [(1, 119_997)]
     # Small partitions are not put together here, so that tasks show how the rows are dealt.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
