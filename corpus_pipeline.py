@@ -7,7 +7,7 @@ it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from panelfeed.llm.graph import written
 from panelfeed.llm.jobs import packed_pieces
@@ -45,18 +45,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     return score_quality(docs, classifier).where("quality_score >= 0.5").select(*docs.columns)
 
 
+def own_or_text_id(doc_id: Column, text: Column) -> Column:
+    """The doc_id; for a row without one an id above 2^62 that its text gives."""
+    return F.coalesce(doc_id, F.xxhash64(text).bitwiseAND(2**62 - 1) + F.lit(2**62))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-equal texts.
 
     Repeated rows of one document are one row afterwards; only those rows are shuffled with their texts.
-    Different texts under one doc_id stay or go together, and rows without a doc_id stay.
+    Different texts under one doc_id stay or go together. Of a group without any doc_id one text stays.
     """
     bound_batches(spark)
-    found = (near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id")
-             .agg(F.max("kept").alias("kept"), F.count("*").alias("times")))
-    marked = written(found.where("NOT kept OR times > 1"), "marked")
-    once = docs.join(marked.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.join(marked.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    named = docs.select(own_or_text_id(F.col("doc_id"), F.col("text")).alias("doc_id"), "text")
+    found = near_duplicates(named).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
+    marked = written(found.where("NOT kept OR times > 1"), "marked").alias("marked")
+    same = own_or_text_id(F.col("docs.doc_id"), F.col("docs.text")) == F.col("marked.doc_id")
+    once = docs.alias("docs").join(marked, same, "left_anti")
+    repeated = docs.alias("docs").join(marked.where("kept"), same, "left_semi")
     return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
