@@ -31,6 +31,8 @@ SMALL_NODE = 2048
 DEEPEST = 8
 #: Shingles compared at a time within a part.
 SLICE = 1 << 20
+#: Shingles of a part whose texts are compared in one task; a part with more is compared in pairs of blocks.
+PART_SHINGLES = 1 << 22
 PLACES = np.random.default_rng(11).integers(1, 2**63, max(TOKENS, WIDTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Share of equal minwise tokens from which a pair is compared in full; a pair at 0.75 falls below in 1 of 100,000 cases.
 LIKELY = 0.5
@@ -62,8 +64,8 @@ def minwise_tokens(shingles: np.ndarray) -> bytes:
     return (low >> np.uint64(32)).astype(np.uint32).tobytes()
 
 
-def shingled(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, member (the key of its set) and its minwise tokens."""
+def shingled(docs: DataFrame, keep: str = "doc_id") -> DataFrame:
+    """Per document: the column ``keep``, n_shingles, member (the key of its set) and its minwise tokens."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -72,11 +74,11 @@ def shingled(docs: DataFrame) -> DataFrame:
                 found = shingle_set(words)
                 rows.append((len(found), set_key(found), minwise_tokens(found) if len(found) else b""))
             made = pd.DataFrame(rows, columns=["n_shingles", "member", "tokens"], index=frame.index)
-            yield pd.concat([frame[["doc_id"]], made], axis=1)
+            yield pd.concat([frame[[keep]], made], axis=1)
 
-    kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {kind}, n_shingles bigint, member binary, tokens binary")
+    kind = dict(docs.dtypes)[keep]
+    return docs.select(*{keep, "text"}).mapInPandas(
+        run, f"{keep} {kind}, n_shingles bigint, member binary, tokens binary")
 
 
 def by_runs(df: DataFrame, key: str, work: Callable[[pd.DataFrame], list[tuple]], schema: str) -> DataFrame:
@@ -113,12 +115,15 @@ def linked_parts(close: np.ndarray) -> np.ndarray:
 
 
 def likely_parts(node: pd.DataFrame) -> list[tuple]:
-    """Split a node's members into parts connected by likely links; equal parts of several nodes get one name."""
+    """Split a node's members into parts connected by likely links; equal parts of several nodes get one name.
+
+    Gives the part, the sum of its members' shingles, and a member.
+    """
     tokens = np.frombuffer(b"".join(node["tokens"]), np.uint32).reshape(len(node), TOKENS)
     close = np.empty((len(node), len(node)), bool)
     for i, own in enumerate(tokens):
         close[i] = (tokens == own).mean(axis=1) >= LIKELY
-    label, members = linked_parts(close), node["member"].to_numpy()
+    label, members, sizes = linked_parts(close), node["member"].to_numpy(), node["n_shingles"].to_numpy()
     names = np.frombuffer(b"".join(members), np.int64).reshape(-1, 2)[:, 0].astype(np.uint64)
     names = mix(names)
     found = []
@@ -126,7 +131,7 @@ def likely_parts(node: pd.DataFrame) -> list[tuple]:
         own = np.flatnonzero(label == part)
         if len(own) > 1:
             name = int(np.add.reduce(names[own]).astype(np.int64))
-            found += [(name, members[i]) for i in own]
+            found += [(name, int(sizes[own].sum()), members[i]) for i in own]
     return found
 
 
@@ -145,7 +150,7 @@ def _add_shared(shared: np.ndarray, sets: list[np.ndarray]) -> None:
         a, b = np.searchsorted(column, [low, low + wide])
         block = np.zeros((len(sets), wide), np.float32)
         block[row[a:b], column[a:b] - low] = 1
-        shared += block @ block.T
+        shared += (block @ block.T).astype(np.int64)
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -154,7 +159,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     They are added up over slices of the hash range, about SLICE shingles at a
     time, so long texts need no more memory than their own sets.
     """
-    shared = np.zeros((len(sets), len(sets)), np.float32)
+    shared = np.zeros((len(sets), len(sets)), np.int64)
     slices = 1 + sum(map(len, sets)) // SLICE
     edges = np.array([i * 2**64 // slices for i in range(1, slices)], np.uint64)
     cuts = [[0, *np.searchsorted(own, edges), len(own)] for own in sets]
@@ -175,7 +180,7 @@ def confirmed_links(percent: int) -> Callable[[pd.DataFrame], list[tuple]]:
         if len(sets) < 2:
             return []
         members, found = list(sets), list(sets.values())
-        sizes = np.array([len(s) for s in found], np.float32)
+        sizes = np.array([len(s) for s in found])
         shared = shared_counts(found)
         close = np.array([100 * own >= percent * (size + sizes - own) for size, own in zip(sizes, shared)])
         label = linked_parts(close)
@@ -200,12 +205,12 @@ def alike_nodes(large: DataFrame, members: DataFrame) -> DataFrame:
     return sums.where(BRANCHES * F.col("same") >= TOKENS * F.col("taken") * (F.col("taken") - 1)).select("node")
 
 
-def paired_blocks(large: DataFrame) -> DataFrame:
-    """Cut large nodes into blocks; each pair of blocks is a node, so every pair of members still meets."""
-    blocks = F.ceil(F.col("size") * 2 / SMALL_NODE).cast("int")
+def paired_blocks(nodes: DataFrame, most: int) -> DataFrame:
+    """Cut nodes of a size above ``most`` into blocks; each pair of blocks is a node, so every pair of members still meets."""
+    blocks = F.when(F.col("size") <= most, 1).otherwise(F.ceil(F.col("size") * 2 / most)).cast("int")
     own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (large.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", other)
+    return (nodes.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", other)
             .select("member", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node")))
 
 
@@ -227,12 +232,19 @@ def small_nodes(members: DataFrame) -> DataFrame:
             return done
         if level < DEEPEST:
             alike = written(alike_nodes(large, members), "alike")
-            done = done.unionByName(paired_blocks(large.join(alike, "node", "left_semi")))
+            done = done.unionByName(paired_blocks(large.join(alike, "node", "left_semi"), SMALL_NODE))
             branch = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))
             place = F.pmod(F.xxhash64("node", "branch"), F.lit(TOKENS)).cast("int")
             live = (large.join(alike, "node", "left_anti").select("member", "node", branch.alias("branch"))
                     .join(members, "member").select("member", F.xxhash64("node", "branch", token(place)).alias("node")))
-    return done.unionByName(paired_blocks(large))
+    return done.unionByName(paired_blocks(large, SMALL_NODE))
+
+
+def member_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A text of each wanted member, found by its first_id, or by its shingles if no row of the member has a doc_id."""
+    named = docs.select(F.col("doc_id").alias("first_id"), "text").join(wanted, "first_id").select("member", "text")
+    nameless = shingled(docs.where("doc_id IS NULL"), "text").join(wanted.where("first_id IS NULL"), "member", "left_semi")
+    return named.unionByName(nameless.select("member", "text").dropDuplicates(["member"]))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -247,13 +259,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     rows = written(shingled(docs), "shingles")
     members = rows.where("n_shingles > 0").groupBy("member").agg(
-        F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens"))
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
     members = written(members, "members")
-    nodes = small_nodes(members.select("member", "tokens")).join(members.select("member", "tokens"), "member")
-    parts = written(by_runs(nodes, "node", likely_parts, "part bigint, member binary").distinct(), "parts")
+    nodes = small_nodes(members.select("member", "tokens")).join(members.select("member", "n_shingles", "tokens"), "member")
+    likely = by_runs(nodes, "node", likely_parts, "node bigint, size bigint, member binary").distinct()
+    parts = written(paired_blocks(likely, PART_SHINGLES), "parts")
     wanted = parts.select("member").distinct().join(members.select("member", "first_id"), "member")
-    texts = docs.select(F.col("doc_id").alias("first_id"), "text").join(wanted, "first_id").select("member", "text")
-    links = by_runs(parts.join(texts, "member"), "part", confirmed_links(percent), "a binary, b binary")
+    links = by_runs(parts.join(member_texts(docs, wanted), "member"), "node", confirmed_links(percent), "a binary, b binary")
     groups = components(links).withColumnRenamed("node", "member")
     ids = groups.join(members.select("member", "first_id"), "member")
     lowest = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -30,7 +30,8 @@ def test_language_stage_rejects_scripts_that_were_not_learned(spark):
 
 def test_near_duplicate_stage_keeps_one_row_of_each_group(spark):
     rows = [(4, PROSE), (4, PROSE), (2, PROSE + " end"), (9, "something else"), (9, "something else"), (7, None), (8, ""),
-            (None, "a text without a name"), (11, PROSE), (11, "another text of the same document")]
+            (None, "a text without a name"), (None, "a text without a name"), (None, PROSE + " without a name"),
+            (11, PROSE), (11, "another text of the same document")]
     kept = keep_one_of_near_duplicates(spark, odd_documents(spark, rows), data_dir("sf0.001"))
     assert kept.columns == odd_documents(spark, []).columns
     got = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
