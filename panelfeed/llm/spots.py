@@ -2,18 +2,25 @@
 
 A signature is a chain of content words that follows a common word (an anchor).
 The set of a text's signatures is its fingerprint: edits change only the
-signatures near them. Two fingerprints are compared by their Jaccard similarity;
-where only pairs above a threshold matter, sizes that rule it out settle a pair.
+signatures near them. Two fingerprints are compared by their Jaccard similarity.
+
+The search for similar documents partitions fingerprints by the number of their
+signatures, so that similar ones lie in the same partition or in neighbouring ones.
+Within those, fingerprints that share one of their first signatures are compared,
+unless their sizes rule the pair out or a chain of links joins them already.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from panelfeed.llm.graph import components, written
+from panelfeed.llm.neardup import by_runs, paired_blocks
 from panelfeed.llm.textbytes import LOWER, PUNCTUATION, byte_words, mix, text_words
 
 CHAIN = 2
@@ -26,6 +33,9 @@ ANCHORS = (
 )
 #: One in so many other words is an anchor too, chosen by its hash, so texts without common words have signatures.
 RARE_ANCHOR = 16
+#: Fingerprints compared in one task, and signatures for which one counts; more are compared in pairs of blocks.
+MOST_COMPARED = 512
+USUAL_SIZE = 2048
 ANCHOR_HASHES = np.unique(byte_words(ANCHORS.encode(), PUNCTUATION, LOWER)[1])
 PLACES = np.random.default_rng(3).integers(1, 2**63, CHAIN + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -133,3 +143,97 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
               "near_next double")
     without_id = docs.select("doc_id", "text").where("doc_id IS NULL")
     return with_next(docs).mapInPandas(run, schema).unionByName(without_id.mapInPandas(alone, schema))
+
+
+def shared_with(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many signatures each of ``others`` (none empty) shares with ``own``."""
+    flat = np.concatenate(others)
+    found = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+    return np.add.reduceat(found, np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
+
+
+def alike_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Label each signature set by the first one that chains of similar sets lead to.
+
+    A set is compared only with those that no chain has reached yet and whose sizes allow the similarity.
+    """
+    sizes, label = np.array([len(own) for own in sets]), np.full(len(sets), -1)
+    for first in range(len(sets)):
+        front = [first] if label[first] < 0 else []
+        label[front] = first
+        while front:
+            own = sets[front.pop()]
+            fits = 100 * np.minimum(sizes, len(own)) >= percent * np.maximum(sizes, len(own))
+            left = np.flatnonzero(fits & (label < 0))
+            if len(left):
+                shared = shared_with(own, [sets[i] for i in left])
+                near = left[100 * shared >= percent * (len(own) + sizes[left] - shared)]
+                label[near] = first
+                front += near.tolist()
+    return label
+
+
+def similar_links(percent: int) -> Callable[[pd.DataFrame], list[tuple]]:
+    """Compare the fingerprints of a node; gives one link per member to the first of its group."""
+
+    def work(node: pd.DataFrame) -> list[tuple]:
+        members = node["member"].to_numpy()
+        label = alike_groups([np.frombuffer(mark, ">u4").astype(np.uint32) for mark in node["mark"]], percent)
+        return [(members[i], members[first]) for i, first in enumerate(label) if i != first]
+
+    return work
+
+
+def shared_starts(members: DataFrame, percent: int) -> DataFrame:
+    """Nodes of members that share one of their first signatures and are of like size; gives node, member and size.
+
+    Of two similar sets each has the smallest common signature among its first (100 - ``percent``) % and one more.
+    Their sizes lie in one band or in neighbouring ones, so each member also visits the band above its own.
+    Nodes of the same members are one.
+    """
+    width = math.log(100 / percent) + 1e-9
+    band = F.floor(F.log("n_signatures") / width)
+    last = F.floor(F.col("n_signatures") * (100 - percent) / 100).cast("int")
+    starts = members.select("member", "n_signatures", "mark", band.alias("band"), F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    signature = F.col("mark").substr(F.col("at") * 4 + 1, F.lit(4))
+    visits = starts.select("member", "n_signatures", "band", signature.alias("signature"),
+                           F.explode(F.array(F.lit(0), F.lit(1))).alias("above"))
+    visits = written(visits.select("member", "n_signatures", "above", F.xxhash64(
+        "signature", F.col("band") + F.col("above")).alias("place")), "visits")
+    nodes = visits.groupBy("place").agg(
+        F.count("*").alias("count"), F.sum("n_signatures").alias("total"), F.min("above").alias("above"),
+        F.expr("bit_xor(xxhash64(member))").alias("content")).where("count > 1 AND above = 0")
+    size = F.greatest(F.col("count"), F.ceil(F.col("total") / USUAL_SIZE))
+    named = nodes.select("place", F.xxhash64("content", "count").alias("node"), size.alias("size"))
+    return visits.select("place", "member").join(named, "place").select("node", "member", "size").distinct()
+
+
+def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """Group documents whose fingerprints have a Jaccard similarity of ``percent`` (1 to 100) or more.
+
+    Returns, for every row of ``docs`` (doc_id and text are read, other columns ignored): doc_id, n_signatures
+    and component_id, the smallest doc_id that chains of links lead to; NULL if no row of the group has a
+    doc_id. Texts without words, NULL among them, are linked with nothing. Equal fingerprints are one member
+    of the search, however many they are.
+    """
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            marks = fingerprints(frame["text"].tolist())
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_signatures": list(map(len, marks)),
+                                "mark": [mark.astype(">u4").tobytes() for mark in marks]})
+
+    kind = dict(docs.dtypes)["doc_id"]
+    marked = docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, n_signatures bigint, mark binary")
+    rows = written(marked.withColumn("member", F.unhex(F.md5("mark"))), "fingerprints")
+    members = written(rows.where("n_signatures > 0").groupBy("member").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_signatures").alias("n_signatures"), F.first("mark").alias("mark")), "members")
+    nodes = paired_blocks(shared_starts(members, percent), MOST_COMPARED).join(members.select("member", "mark"), "member")
+    groups = components(by_runs(nodes, "node", similar_links(percent), "a binary, b binary")).withColumnRenamed("node", "member")
+    ids = groups.join(members.select("member", "first_id"), "member")
+    lowest = ids.groupBy("component").agg(F.min("first_id").alias("lowest"))
+    found = members.select("member", "first_id").join(
+        groups.join(lowest, "component").select("member", "lowest"), "member", "left")
+    classes = found.select("member", F.coalesce("lowest", "first_id").alias("component_id"))
+    return rows.select("doc_id", "n_signatures", "member").join(classes, "member", "left").select(
+        "doc_id", "n_signatures", F.coalesce("component_id", "doc_id").alias("component_id"))
