@@ -3,15 +3,18 @@
 Each distinct set of shingles is one member. Independent trees branch the
 members by selected minwise tokens: members that share a token of a tree's
 first level share a node; nodes with few members are compared exhaustively,
-larger ones branch again by two further tokens, or are compared in blocks if
-their members are too alike to split. A pair at 0.75 shares no compared node of
-all eight trees in fewer than 1 of 1000 cases, however many levels branch; a closer
-pair is missed less often. Every link is confirmed on the full sets.
+larger ones branch again by two further tokens. A node whose members are too alike
+to split is a family: its members are linked within blocks first, and then only those
+outside its largest class are compared with all others. A pair at 0.75 shares no
+node that is compared or a family in fewer than 1 of 1000 cases over all eight trees,
+however many levels branch; a closer pair is missed less often. Every link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,6 +32,8 @@ SAMPLE = 64
 TOKENS = 64
 SMALL_NODE = 2048
 DEEPEST = 8
+#: Members of a family that every one of its blocks holds, so that the classes of the blocks join.
+HUBS = 16
 #: Shingles compared at a time within a part.
 SLICE = 1 << 20
 #: Shingles of a part whose texts are compared in one task; a part with more is compared in pairs of blocks.
@@ -117,12 +122,15 @@ def linked_parts(close: np.ndarray) -> np.ndarray:
 def likely_parts(node: pd.DataFrame) -> list[tuple]:
     """Split a node's members into parts connected by likely links; equal parts of several nodes get one name.
 
-    Gives the part, the sum of its members' shingles, and a member.
+    Pairs of two ``joined`` members are left out: they are in one class already. Gives
+    the part, the sum of its members' shingles, and a member.
     """
     tokens = np.frombuffer(b"".join(node["tokens"]), np.uint32).reshape(len(node), TOKENS)
     close = np.empty((len(node), len(node)), bool)
     for i, own in enumerate(tokens):
         close[i] = (tokens == own).mean(axis=1) >= LIKELY
+    joined = node["joined"].to_numpy(bool)
+    close &= ~(joined[:, None] & joined)
     label, members, sizes = linked_parts(close), node["member"].to_numpy(), node["n_shingles"].to_numpy()
     names = np.frombuffer(b"".join(members), np.int64).reshape(-1, 2)[:, 0].astype(np.uint64)
     names = mix(names)
@@ -214,30 +222,67 @@ def paired_blocks(nodes: DataFrame, most: int) -> DataFrame:
             .select("member", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node")))
 
 
-def small_nodes(members: DataFrame) -> DataFrame:
-    """Branch the members until every node is small; gives node and member, for nodes of two members or more.
+def small_nodes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Branch the members until every node is small or a family, for nodes of two members or more.
 
-    Large nodes of members that are too alike to split, and those still large at
-    the last level, are compared in pairs of blocks.
+    Gives node and member of the small nodes, and node, member and size of the
+    families: large nodes of members that are too alike to split, and those
+    still large at the last level.
     """
     first = F.explode(F.array(*[F.xxhash64(F.lit(i), token(F.lit(i))) for i in range(TREES)]))
-    live, done = members.select("member", first.alias("node")), None
+    live = members.select("member", first.alias("node"))
+    small, families = [], []
     for level in range(DEEPEST + 1):
         sizes = live.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         live = written(live.join(sizes, "node"), "nodes")
-        small = live.where(F.col("size") <= SMALL_NODE).select("node", "member")
-        done = small if done is None else done.unionByName(small)
-        large = live.where(F.col("size") > SMALL_NODE)
-        if large.isEmpty():
-            return done
-        if level < DEEPEST:
-            alike = written(alike_nodes(large, members), "alike")
-            done = done.unionByName(paired_blocks(large.join(alike, "node", "left_semi"), SMALL_NODE))
-            branch = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))
-            place = F.pmod(F.xxhash64("node", "branch"), F.lit(TOKENS)).cast("int")
-            live = (large.join(alike, "node", "left_anti").select("member", "node", branch.alias("branch"))
-                    .join(members, "member").select("member", F.xxhash64("node", "branch", token(place)).alias("node")))
-    return done.unionByName(paired_blocks(large, SMALL_NODE))
+        small.append(live.where(F.col("size") <= SMALL_NODE).select("node", "member"))
+        large = live.where(F.col("size") > SMALL_NODE).select("node", "member", "size")
+        if level == DEEPEST or large.isEmpty():
+            families.append(large)
+            break
+        alike = written(alike_nodes(large, members), "alike")
+        families.append(large.join(alike, "node", "left_semi"))
+        branch = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))
+        place = F.pmod(F.xxhash64("node", "branch"), F.lit(TOKENS)).cast("int")
+        live = (large.join(alike, "node", "left_anti").select("member", "node", branch.alias("branch"))
+                .join(members, "member").select("member", F.xxhash64("node", "branch", token(place)).alias("node")))
+    return reduce(DataFrame.unionByName, small), reduce(DataFrame.unionByName, families)
+
+
+def family_blocks(families: DataFrame) -> DataFrame:
+    """Cut families into blocks for a first search; all blocks of a family share a few members."""
+    blocks = F.ceil(F.col("size") * 2 / SMALL_NODE).cast("int")
+    block = F.pmod(F.xxhash64("member"), blocks).cast("int")
+    own = families.select("member", "node", block.alias("block"))
+    hubs = families.groupBy("node", "size", F.pmod(F.xxhash64("member", "node"), F.lit(HUBS))).agg(F.min("member").alias("member"))
+    every = hubs.select("member", "node", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    both = own.unionByName(every.where("block != own").drop("own"))
+    return both.select("member", F.xxhash64("node", "block").alias("node"))
+
+
+def open_pairs(families: DataFrame, classes: DataFrame) -> DataFrame:
+    """Nodes for the pairs of a family that ``classes``, the components found so far, leave open.
+
+    The members outside the largest class of their family meet each other and
+    all members of that class; ``joined`` marks the latter. The work grows with
+    the family times the members outside, and is none if one class holds all.
+    """
+    classes = classes.withColumnRenamed("node", "member")
+    named = written(families.join(classes, "member", "left")
+                    .select("node", "member", "size", F.coalesce("component", "member").alias("component")), "families")
+    sizes = named.groupBy("node", "size", "component").agg(F.count("*").alias("inside"))
+    largest = (sizes.groupBy("node", "size").agg(F.max(F.struct("inside", "component")).alias("top"))
+               .select("node", "top.inside", F.col("top.component").alias("top")).where("inside < size"))
+    named = named.join(largest, "node").withColumn("joined", F.col("component") == F.col("top"))
+    outside = named.where("NOT joined").select("member", "node", (F.col("size") - F.col("inside")).alias("size"))
+    among = paired_blocks(outside, SMALL_NODE).withColumn("joined", F.lit(False))
+    inner = F.ceil(F.col("inside") * 2 / SMALL_NODE).cast("int")
+    outer = F.ceil((F.col("size") - F.col("inside")) * 2 / SMALL_NODE).cast("int")
+    own = F.pmod(F.xxhash64("member"), F.when(F.col("joined"), inner).otherwise(outer)).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.when(F.col("joined"), outer).otherwise(inner) - 1))
+    across = named.select("member", "node", "joined", own.alias("own"), other.alias("other"))
+    pair = [F.when(F.col("joined"), F.col(a)).otherwise(F.col(b)) for a, b in (("own", "other"), ("other", "own"))]
+    return among.unionByName(across.select("member", F.xxhash64("node", F.lit("across"), *pair).alias("node"), "joined"))
 
 
 def member_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -247,6 +292,16 @@ def member_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return named.unionByName(nameless.select("member", "text").dropDuplicates(["member"]))
 
 
+def node_links(docs: DataFrame, members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Links between members that share a node, enough of them to connect what is connected; columns a and b."""
+    nodes = nodes.join(members.select("member", "n_shingles", "tokens"), "member")
+    likely = by_runs(nodes, "node", likely_parts, "node bigint, size bigint, member binary").distinct()
+    parts = written(paired_blocks(likely, PART_SHINGLES), "parts")
+    wanted = parts.select("member").distinct().join(members.select("member", "first_id"), "member")
+    texts = member_texts(docs, wanted)
+    return by_runs(parts.join(texts, "member"), "node", confirmed_links(percent), "a binary, b binary")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose 5-word shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -261,12 +316,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = rows.where("n_shingles > 0").groupBy("member").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
     members = written(members, "members")
-    nodes = small_nodes(members.select("member", "tokens")).join(members.select("member", "n_shingles", "tokens"), "member")
-    likely = by_runs(nodes, "node", likely_parts, "node bigint, size bigint, member binary").distinct()
-    parts = written(paired_blocks(likely, PART_SHINGLES), "parts")
-    wanted = parts.select("member").distinct().join(members.select("member", "first_id"), "member")
-    links = by_runs(parts.join(member_texts(docs, wanted), "member"), "node", confirmed_links(percent), "a binary, b binary")
-    groups = components(links).withColumnRenamed("node", "member")
+    nodes, families = small_nodes(members.select("member", "tokens"))
+    nodes = nodes.unionByName(family_blocks(families)).withColumn("joined", F.lit(False))
+    links = written(node_links(docs, members, nodes, percent), "confirmed")
+    groups = components(links)
+    if not families.isEmpty():
+        links = links.unionByName(node_links(docs, members, open_pairs(families, groups), percent))
+        groups = components(links)
+    groups = groups.withColumnRenamed("node", "member")
     ids = groups.join(members.select("member", "first_id"), "member")
     lowest = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = (members.select("member", "first_id")
