@@ -36,6 +36,8 @@ RULES = (
 CUTS = "array<struct<place: int, kind: string, nth: int, gap: bigint, size: bigint, counts: boolean>>"
 SPANS = "array<struct<start: bigint, place: int, kind: string, end: bigint>>"
 MASK = "[secret]"
+#: Code points of a text that are masked at a time.
+STRETCH = 4096
 
 
 def blob_id(text: Column) -> Column:
@@ -109,14 +111,26 @@ def scan_versions(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RU
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by a mark; overlapping spans count as one."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+    """The text with every span replaced by a mark; overlapping spans count as one.
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"].cast("int") + 1, (span["start"] - done["at"]).cast("int"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= done["at"], F.concat(done["out"], gap, F.lit(MASK)))
-                        .otherwise(done["out"]).alias("out"))
+    The text is masked in stretches of STRETCH code points, so that a secret costs
+    the length of a stretch and not that of the text.
+    """
+
+    def masked(piece: Column, nth: Column) -> Column:
+        first = nth.cast("bigint") * STRETCH
+        own = F.filter(spans, lambda span: (span["end"] > first) & (span["start"] < first + STRETCH))
+        start = F.struct(first.alias("at"), F.lit("").alias("out"))
+
+        def part(at: Column, size: Column) -> Column:
+            return F.substring(piece, (at - first + 1).cast("int"), size.cast("int"))
+
+        def step(done: Column, span: Column) -> Column:
+            marked = F.concat(done["out"], part(done["at"], span["start"] - done["at"]), F.lit(MASK))
+            return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                            F.when(span["start"] >= done["at"], marked).otherwise(done["out"]).alias("out"))
+
+        return F.aggregate(own, start, step, lambda done: F.concat(done["out"], part(done["at"], F.lit(STRETCH))))
 
-    return F.aggregate(spans, start, step, lambda done: F.concat(
-        done["out"], F.substring(text, done["at"].cast("int") + 1, F.length(text))))
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{STRETCH}}}"), F.lit(0))
+    return F.array_join(F.transform(pieces, masked), "")
