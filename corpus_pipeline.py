@@ -24,10 +24,14 @@ from panelfeed.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.25
 
 
+#: Whole texts go to Python 1,000 or 16 MB at a time, so long ones do not fill an executor's memory.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
+
+
 def bound_batches(spark: SparkSession) -> None:
-    """Hand whole texts to Python 1,000 or 16 MB at a time, so long ones do not fill an executor's memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+    """Apply BATCHES to the session; they must still hold when the stage's result is written."""
+    for name, value in BATCHES.items():
+        spark.conf.set(name, value)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -93,8 +97,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; returns the packed pieces."""
+    """Apply all stages to the ``documents`` table; returns the packed pieces and leaves the session's settings as they were."""
+    before = {name: spark.conf.get(name, None) for name in BATCHES}
     docs = read_table(spark, base_dir, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, base_dir), name)
+    try:
+        for name, stage in STAGES:
+            docs = written(stage(spark, docs, base_dir), name)
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     return docs
