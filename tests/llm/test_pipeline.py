@@ -61,7 +61,12 @@ def test_stages_take_odd_and_empty_tables(spark):
 
 
 def test_pipeline_on_stored_documents(spark):
+    rows, size = corpus_pipeline.BATCHES
+    spark.conf.set(rows, "777")
+    spark.conf.unset(size)
     pieces = corpus_pipeline.run(spark, data_dir("sf0.001"))
+    assert (spark.conf.get(rows), spark.conf.get(size, None)) == ("777", None)
+    spark.conf.unset(rows)
     tokens = pieces.groupBy("doc_id").agg(F.sum("length").alias("length"), F.max("doc_tokens").alias("doc_tokens"))
     stored = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
     assert tokens.where("length != doc_tokens").count() == 0
