@@ -10,12 +10,14 @@ national zone never lands in a single task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfeed.functions.text import loose_key
 from panelfeed.functions.timecols import utc_date, utc_wall, whole_seconds_between
-from panelfeed.operators.readings import READING_COLUMNS, latest_versions, long_series, meter_deltas, series_keys
+from panelfeed.operators.readings import READING_COLUMNS, by_meter, current_readings, latest_versions, long_series, meter_deltas, series_keys
 from panelfeed.session import checkpoint_root, path_exists, work_dir
 from panelfeed.sinks import overwrite_table
 from panelfeed.sources.tables import read_table
