@@ -157,9 +157,8 @@ def approx_delta_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
     comes from a join with the table of distinct texts, read from a
     one-column scan of the readings rather than from the delta pipeline.
     """
-    readings = _readings(spark, base_dir)
-    d = meter_deltas(readings).where(F.col("delta").isNotNull())
-    keyed = d.select("series", "delta").join(series_keys(readings), "series")
+    d = _deltas(spark, base_dir).where(F.col("delta").isNotNull())
+    keyed = d.select("series", "delta").join(series_keys(_readings(spark, base_dir)), "series")
     q = keyed.groupBy("series_key").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("delta", [0.5, 0.9, 0.99], accuracy).alias("p"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelfeed import session
 from panelfeed.plans import grid
 
-JOBS = ["period_delta_job"]
+JOBS = ["period_delta_job", "approx_delta_quantiles"]
 
 
 def sorted_as_stored(df) -> list[str]:
