@@ -42,7 +42,8 @@ def latest_readings(spark: SparkSession, base_dir: str, out_dir: str | None = No
                     table: str | None = None) -> DataFrame:
     """Publish the current readings table (latest version per meter and poll) and return it."""
     out = out_dir or work_dir(spark, "latest_readings")
-    overwrite_table(latest_versions(_readings(spark, base_dir)), f"{out}/table", table)
+    readings = _readings(spark, base_dir)
+    overwrite_table(current_readings(readings, long_series(readings)), f"{out}/table", table)
     return spark.read.parquet(f"{out}/table")
 
 
