@@ -106,10 +106,10 @@ def reading_faults(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per meter: raw rows, distinct polls, NULL readings, negative readings and late rows."""
     r = _readings(spark, base_dir)
     late = F.col("received_at") > F.col("poll_time") + _hour()
-    per_poll = r.groupBy("meter_id", "poll_time").agg(
+    per_poll = [part.groupBy("meter_id", "poll_time").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("reading").isNull()).alias("nulls"),
-        F.count_if(F.col("reading") < 0).alias("neg"), F.count_if(late).alias("late"))
-    return per_poll.groupBy("meter_id").agg(
+        F.count_if(F.col("reading") < 0).alias("neg"), F.count_if(late).alias("late")) for part in by_meter(r, long_series(r))]
+    return reduce(DataFrame.unionByName, per_poll).groupBy("meter_id").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("polls"), F.sum("nulls").alias("null_readings"),
         F.sum("neg").alias("negative_readings"), F.sum("late").alias("late_rows"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelfeed import session
 from panelfeed.plans import grid
 
-JOBS = ["period_delta_job", "approx_delta_quantiles", "reading_anomalies", "zone_peak_hour", "daily_generation"]
+JOBS = ["period_delta_job", "approx_delta_quantiles", "reading_anomalies", "zone_peak_hour", "daily_generation", "reading_faults"]
 
 
 def sorted_as_stored(df) -> list[str]:
