@@ -31,34 +31,31 @@ DELTA_SCHEMA = StructType([
     StructField("reading", DoubleType()), StructField("delta", DoubleType())])
 
 
-def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Arrival order: received_at, then poll_time, then the larger reading first (NULL last)."""
-    neg = -pdf["reading"]
-    return pdf.assign(_neg=neg.fillna(np.inf)).sort_values(
-        ["received_us", "poll_us", "_neg"], kind="mergesort").drop(columns="_neg")
-
-
 def _advance(pdf: pd.DataFrame, last_poll: int | None, last_reading: float | None):
-    """Kept rows with their deltas, and the last kept poll and reading after them."""
-    pdf = _ordered(pdf)
-    polls = pdf["poll_us"].to_numpy(dtype=np.int64)
+    """Kept rows with their deltas, and the last kept poll and reading after them.
+
+    Rows count in order of arrival: received_at, then poll_time, then the larger reading first (NULL last).
+    """
+    polls, readings = pdf["poll_us"].to_numpy(dtype=np.int64), pdf["reading"].to_numpy(dtype=float)
+    order = np.lexsort((-readings, polls, pdf["received_us"].to_numpy(dtype=np.int64)))
+    polls = polls[order]
     start = np.iinfo(np.int64).min if last_poll is None else last_poll
     running = np.maximum.accumulate(np.concatenate([[start], polls]))[:-1]
-    kept = pdf[polls > running]
-    if kept.empty:
+    kept = order[polls > running]
+    if not len(kept):
         return None, last_poll, last_reading
-    readings = kept["reading"].to_numpy(dtype=float)
+    readings = readings[kept]
     previous = np.concatenate([[np.nan if last_reading is None else last_reading], readings[:-1]])
     delta = readings - np.where(np.isnan(previous), 0.0, previous)
     delta = np.where(delta < 0, 0.0, delta)
-    last = kept.iloc[-1]
-    out = pd.DataFrame({"meter_id": kept["meter_id"].to_numpy(), "zone": kept["zone"].to_numpy(),
-                        "poll_us": kept["poll_us"].to_numpy(), "reading": readings, "delta": delta})
-    return out, int(last["poll_us"]), None if np.isnan(last["reading"]) else float(last["reading"])
+    out = pd.DataFrame({"meter_id": pdf["meter_id"].to_numpy()[kept], "zone": pdf["zone"].to_numpy()[kept],
+                        "poll_us": pdf["poll_us"].to_numpy()[kept], "reading": readings, "delta": delta})
+    return out, int(out["poll_us"].iloc[-1]), None if np.isnan(readings[-1]) else float(readings[-1])
 
 
 def _meter_step(key, batches, state):
-    pdf = pd.concat(list(batches), ignore_index=True)
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     if pdf.empty:
         return
     out, *last = _advance(pdf, *(state.get if state.exists else (None, None)))
@@ -136,13 +133,13 @@ def running_totals(path: str, keys: list[str], time_col: str, values: list[str])
     def write(batch: DataFrame, batch_id: int) -> None:
         own = batch.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]).withColumns(
             {"result_date": utc_date(time_col), "batch_id": F.lit(batch_id).cast("bigint")})
-        (own.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (own.repartition("result_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("result_date", "batch_id").parquet(parts))
         stored = own.sparkSession.read.schema(own.schema).parquet(parts)
         dates = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("result_date").distinct().collect()]
         totals = stored.where(F.col("result_date").isin(dates)).groupBy("result_date", *keys).agg(
             *[F.sum(v).alias(v) for v in values])
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("result_date")
+        (totals.repartition("result_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("result_date")
          .parquet(path))
     return write
 
