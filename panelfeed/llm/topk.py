nearest_vectors: rule out most pairs before they are compared in full

Symptom: the search for the nearest vectors took 2046 CPU seconds per GB of vectors (JVM 222, Python 1815, GC 7).
Evidence: a profile of one block shows that segments of four or more components rule out only 2 % of the pairs of ordinary embeddings, so that nearly every pair was copied at each level, compared in full and sorted.
Fix: the bounds go down to segments of two components and are worked out for all pairs of a step as matrix products; products below a query's k-th best are dropped before ranking.
Effect: at 0.6 GB of input CPU 278 -> 142 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 40 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 20125 -> 1887 s, shuffle 2.04 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.52 GB, longest task 622 -> 81 s, peak JVM execution memory of a task 249 -> 249 MB; with hot keys, at 0.6 GB of input CPU 175 -> 126 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -24,6 +24,27 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
                            if vectors.shape[1] else np.zeros((len(vectors), 1)) for f in (np.mean, np.std)], axis=1)
 
 
+def segment_levels(vectors: np.ndarray) -> list[np.ndarray]:
+    """:func:`segment_statistics` from one segment for the whole vector down to segments of two components."""
+    finest = max(vectors.shape[1] // 2, 1)
+    return [segment_statistics(vectors, s) for s in (*[s for s in LEVELS if s < finest], finest)]
+
+
+def possible_pairs(near: np.ndarray, queries: list[np.ndarray], rows: list[np.ndarray],
+                   least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs in ``near`` (queries by rows) whose inner product may reach the query's ``least``.
+
+    Each level bounds all pairs in one matrix product; rows that no query can use any more are left out of the next.
+    """
+    held = np.arange(near.shape[1])
+    for coarse_q, coarse_r in zip(queries, rows, strict=True):
+        near = near & (coarse_q @ coarse_r[held].T >= least[:, None])
+        some = near.any(axis=0)
+        near, held = near[:, some], held[some]
+    query, row = np.nonzero(near)
+    return query, held[row]
+
+
 def _best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
     """Positions of each query's k highest scores, ties to the smaller id, ordered by query and rank."""
     order = np.lexsort((ids, -score, query))
@@ -35,29 +56,26 @@ def _best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.n
 def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray,
                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query position, row id and score of each query's best k among ``rows``, its own id left out."""
-    levels = [(segment_statistics(queries, s), segment_statistics(rows, s)) for s in LEVELS]
+    query_levels, row_levels = segment_levels(queries), segment_levels(rows)
     slack = 1e-9 * np.linalg.norm(queries.astype(np.float64), axis=1) * max(
         np.linalg.norm(rows.astype(np.float64), axis=1).max(initial=0), 1) + 1e-6
     query, ids, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     floor = np.full(len(queries), -np.inf)
     at, step = 0, 64
     while at < len(rows):
-        coarse_q, coarse_r = levels[0]
-        near = coarse_q @ coarse_r[at : at + step].T + slack[:, None] >= floor[:, None]
-        near &= query_ids[:, None] != row_ids[at : at + step]
-        a, b = np.nonzero(near)
+        part = slice(at, at + step)
+        a, b = possible_pairs(query_ids[:, None] != row_ids[part], query_levels, [r[part] for r in row_levels], floor - slack)
         b += at
-        for fine_q, fine_r in levels[1:]:
-            keep = np.einsum("ij,ij->i", fine_q[a], fine_r[b]) + slack[a] >= floor[a]
-            a, b = a[keep], b[keep]
-        query = np.concatenate([query, a])
-        ids = np.concatenate([ids, row_ids[b]])
-        score = np.concatenate([score, np.einsum("ij,ij->i", queries[a], rows[b])])
+        product = np.einsum("ij,ij->i", queries[a], rows[b])
+        high = product >= floor[a]
+        query = np.concatenate([query, a[high]])
+        ids = np.concatenate([ids, row_ids[b[high]]])
+        score = np.concatenate([score, product[high]])
         best = _best(query, ids, score, k)
         query, ids, score = query[best], ids[best], score[best]
         full = np.flatnonzero(np.bincount(query, minlength=len(queries)) >= k)
         floor[full] = score[np.searchsorted(query, full, side="right") - 1]
-        at, step = at + step, min(step * 2, 1024)
+        at, step = at + step, min(step * 2, 256)
     return query, ids, score
 
 

@@ -35,6 +35,24 @@ def test_search_equals_exhaustive(spark, monkeypatch):
     assert top_k(df.limit(0), F.col("vec_id") % 3 == 0, 5).count() == 0
 
 
+def test_bounds_rule_out_most_pairs_and_none_of_the_best():
+    vectors = np.random.default_rng(5).normal(0, 32, (3000, 64)).astype(np.int64)
+    queries = vectors[:50]
+    product = queries @ vectors.T
+    least = np.sort(product, axis=1)[:, -6]
+    query, row = topk.possible_pairs(np.ones(product.shape, bool), topk.segment_levels(queries),
+                                     topk.segment_levels(vectors), least - 1e-3)
+    assert {*zip(*np.nonzero(product >= least[:, None]))} <= {*zip(query, row)}
+    assert len(query) < product.size / 3
+
+
+def test_equal_scores_go_to_the_smaller_id_across_steps():
+    rows = np.tile(np.array([[3, -1, 2]]), (1000, 1))
+    ids = np.arange(1000)[::-1].copy()
+    query, found, score = topk.search_block(rows[:2], np.array([0, 5000]), rows, ids, 3)
+    assert [*zip(query, found, score)] == [(0, 1, 14), (0, 2, 14), (0, 3, 14), (1, 0, 14), (1, 1, 14), (1, 2, 14)]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 101), (7, 7), (200, 201), (200, 201), (None, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a int, b int")).collect()}
