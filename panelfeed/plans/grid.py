@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelfeed.functions.text import loose_key
 from panelfeed.functions.timecols import utc_date, utc_wall, whole_seconds_between
-from panelfeed.operators.readings import READING_COLUMNS, by_meter, current_readings, latest_versions, long_series, meter_deltas, series_keys
+from panelfeed.operators.readings import READING_COLUMNS, by_meter, columns_for, current_readings, latest_versions, long_series, meter_deltas, series_keys
 from panelfeed.session import path_exists, work_dir
 from panelfeed.sinks import overwrite_table
 from panelfeed.sources.tables import read_table
@@ -32,10 +32,10 @@ def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "grid_readings")
 
 
-def _deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+def _deltas(spark: SparkSession, base_dir: str, columns: list[str] = READING_COLUMNS) -> DataFrame:
     """Hourly deltas of all stored readings; series too long for one task are split."""
     readings = _readings(spark, base_dir)
-    return meter_deltas(readings, split=long_series(readings))
+    return meter_deltas(readings, split=long_series(readings), columns=columns)
 
 
 def latest_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -58,7 +58,7 @@ def hourly_generation(spark: SparkSession, base_dir: str) -> DataFrame:
     Deltas are summed by the name as written first. The technology key (a Python
     Unicode helper) is computed once per distinct name and joined.
     """
-    written = _deltas(spark, base_dir).groupBy("zone", "series", "poll_time").agg(
+    written = _deltas(spark, base_dir, columns_for("reading", "zone", "series")).groupBy("zone", "series", "poll_time").agg(
         F.sum("delta").alias("energy"), F.count(F.lit(1)).alias("meters"))
     return written.join(series_keys(_readings(spark, base_dir)), "series", "left").groupBy("zone", "series_key", "poll_time").agg(
         F.sum("energy").alias("energy"), F.sum("meters").alias("meters"))

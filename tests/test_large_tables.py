@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelfeed import session
+from panelfeed.operators.readings import columns_for, latest_versions
 from panelfeed.plans import grid
 
 JOBS = ["period_delta_job", "approx_delta_quantiles", "reading_anomalies", "zone_peak_hour", "daily_generation", "reading_faults"]
@@ -35,3 +36,25 @@ def test_readings_are_dealt_by_meter_first(spark, readings, job):
     result = getattr(grid, job)(spark, readings)
     assert sorted_as_stored(result) == []
     result.collect()
+
+
+def test_hourly_generation_reads_only_what_it_needs(spark, readings):
+    result = grid.hourly_generation(spark, readings)
+    assert {(r.zone, r.series_key, r.meters) for r in result.collect()} == {("Z", "wind", 1)}
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "received_at" in plan and "last_update" not in plan and "category" not in plan
+
+
+def test_versions_are_the_same_when_fewer_columns_are_read(spark):
+    """Versions that arrive together, some without a reading, and differ in any of the other columns."""
+    n = F.col("id")
+    text = [F.when(n % m != 0, (n * k % 3).cast("string")).alias(c) for c, m, k in
+            (("zone", 7, 5), ("series", 5, 7), ("category", 4, 11), ("last_update", 3, 13))]
+    rows = spark.range(600).select(
+        (n % 4).alias("meter_id"), F.timestamp_seconds(n % 25 * 3600).alias("poll_time"), *text,
+        F.when(n % 6 != 0, (n % 2).cast("double")).alias("reading"), F.timestamp_seconds(n % 2).alias("received_at"))
+    for values in (["reading"], ["reading", "zone", "series"], ["category"]):
+        columns = columns_for(*values)
+        found = latest_versions(rows, columns)
+        assert found.columns == columns
+        assert sorted(map(str, found.collect())) == sorted(map(str, latest_versions(rows).select(columns).collect()))
