@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from panelfeed.functions.documents import first_reading, parse_included
-from panelfeed.operators.documents import delta_records, encode_messages, poll_documents, poll_records
+from panelfeed.operators.documents import delta_records, encode_messages, poll_documents, poll_records, usable_documents
 from panelfeed.operators.messages import conform_records, decode_payload, explode_records
 
 API_SCHEMA = ("response_id long, zone string, poll_end timestamp, window string, fetched_at timestamp, "
@@ -172,6 +172,14 @@ def test_unusable_newer_document_does_not_replace_an_older_one(spark):
     assert _values(delta_records(poll_documents(spark.createDataFrame(rows, API_SCHEMA)))) == {("Z", 0): 4.0}
 
 
+def test_a_document_is_parsed_once(spark):
+    bodies = [_doc([("A", [4.0])]), None, "", "[]", '{"included": []}', '{"included": [7]}']
+    rows = [(i, "Z", T0, "current", T0, status, body) for i, body in enumerate(bodies) for status in (200, 500, None)]
+    found = usable_documents(spark.createDataFrame(rows, API_SCHEMA))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(StructField(included") == 1
+    assert sorted((r.response_id, r.status, len(r.included)) for r in found.collect()) == [(0, 200, 1), (4, 200, 0), (5, 200, 1)]
+
+
 def test_record_fields_keep_their_spelling(spark):
     payload = ('[{"Energy": "1.50 \\" -2", "Value": 12.50, "Renovable": true, "Time": 1e-05}, {"Value": {"x": [1.0, "2.0", -3E+2]},'
                ' "Energy": 0, "Time": null}, 7.0, "8"]')
