delta_feed: gather the messages of a date before they are written

Symptom: with each body parsed once, the delta feed still took 997 CPU seconds per GB of API documents, and its slowest stage was the one that writes the messages.
Evidence: messages are stored by date, and every task wrote a small file for every date: 12 tasks and 87 dates make about a thousand files, and the number grows with both.
Fix: messages are rebalanced by date before the write, so that a date has one file; adaptive execution splits a date that is too large for one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 764 -> 336 s, shuffle 0.05 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1040 -> 584 s, shuffle 0.29 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 768 -> 356 s, shuffle 0.05 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -85,11 +85,13 @@ def publish_messages(messages: DataFrame, path: str, fmt: str = "parquet", **opt
     """Publish one message per poll, replacing earlier copies of the same polls.
 
     File formats are written with dynamic partition overwrite by poll date, so
-    a rerun over some days replaces those days' messages and nothing else;
-    a broker format (``kafka`` where installed) gets ``key`` (zone and poll) and ``value``.
+    a rerun over some days replaces those days' messages and nothing else.
+    The messages of a date are gathered first, or every task would write a file
+    for every date; adaptive execution shares out a date too large for one task.
+    A broker format (``kafka`` where installed) gets ``key`` (zone and poll) and ``value``.
     """
     if fmt in ("parquet", "json", "orc"):
-        (messages.withColumn("poll_date", utc_date("poll_end")).write.format(fmt).mode("overwrite")
+        (messages.withColumn("poll_date", utc_date("poll_end")).hint("rebalance", "poll_date").write.format(fmt).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("poll_date").options(**options).save(path))
     else:
         keyed = messages.select(F.concat_ws("/", "zone", utc_text("poll_end")).alias("key"), "value")

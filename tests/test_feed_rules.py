@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelfeed.functions.documents import first_reading, parse_included
 from panelfeed.operators.documents import delta_records, encode_messages, poll_documents, poll_records, usable_documents
 from panelfeed.operators.messages import conform_records, decode_payload, explode_records
+from panelfeed.sinks import publish_messages
 
 API_SCHEMA = ("response_id long, zone string, poll_end timestamp, window string, fetched_at timestamp, "
               "status int, body string")
@@ -190,3 +191,12 @@ def test_record_fields_keep_their_spelling(spark):
     none = (None,) * 4
     assert got == {("m", 0): ('1.50 " -2', "12.50", "true", "1e-05"), ("m", 1): ("0", '{"x":[1.0,"2.0",-3E+2]}', None, None),
                    ("m", 2): none, ("m", 3): none, ("n", 0): ("a\\", "-0.10", None, None), ("long", 0): none, ("long", 1): none}
+
+
+def test_messages_of_a_date_are_written_together(spark, tmp_path):
+    hours = F.when(F.col("id") > 0, F.timestamp_seconds(F.col("id") * 3600))
+    messages = spark.range(0, 96, 1, 6).select(F.lit("Z").alias("zone"), hours.alias("poll_end"), F.encode(F.lit("[]"), "UTF-8").alias("value"))
+    for _ in range(2):
+        publish_messages(messages, f"{tmp_path}/messages")
+    assert sorted(len(list(d.glob("*.parquet"))) for d in tmp_path.glob("messages/poll_date=*")) == [1] * 5
+    assert spark.read.parquet(f"{tmp_path}/messages").count() == 96
